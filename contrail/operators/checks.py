@@ -102,7 +102,7 @@ def run_rules(spark: SparkSession, df: DataFrame, rules: list[Rule], value_sets:
         if rule.kind == "not_null":
             exprs.append(F.count_if(F.col(rule.column).isNull()).alias(f"u{n}"))
         elif rule.kind == "null_when":
-            cond = F.coalesce(rule.args["condition"], F.lit(False))
+            cond = F.coalesce(F.expr(rule.args["condition"]), F.lit(False))
             exprs.append(F.count_if(cond).alias(f"e{n}"))
             exprs.append(F.count_if(cond & F.col(rule.column).isNotNull()).alias(f"u{n}"))
         elif rule.kind in ("unique", "compound_unique", "row_count"):
