@@ -90,14 +90,11 @@ def reason_of_code(code) -> F.Column:
     return expr
 
 
-def normalize_flights(raw_flights: DataFrame) -> DataFrame:
-    """Newest version per flight_id, then codes, sentinels, flags and buckets.
+def clean_flight_columns(flights: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Normalized codes, sentinels removed, flags, reason and bucket (no de-duplication).
 
-    De-duplication comes first, so a newer version that is later filtered out
-    never lets an older one stand in.
+    ``keep`` names extra input columns carried through unchanged at the end.
     """
-    newest = latest_by_key(raw_flights, ["flight_id"])
-    arr = null_sentinel("arr_delay_min")
     is_cancelled = F.col("cancelled") != 0
     is_diverted = F.col("diverted") != 0
     cols = {
@@ -113,13 +110,13 @@ def normalize_flights(raw_flights: DataFrame) -> DataFrame:
         "distance_miles": F.col("distance_miles").cast("double"),
         "scheduled_air_time_min": F.col("scheduled_air_time_min"),
         "dep_delay_min": null_sentinel("dep_delay_min"),
-        "arr_delay_min": arr,
+        "arr_delay_min": null_sentinel("arr_delay_min"),
         "is_cancelled": is_cancelled,
         "cancellation_code": blank_to_null("cancellation_code"),
         "is_diverted": is_diverted,
         **{c: F.col(c) for c in CAUSE_COLUMNS},
     }
-    out = newest.select(*[v.alias(k) for k, v in cols.items()])
+    out = flights.select(*[v.alias(k) for k, v in cols.items()], *keep)
     return out.select(
         *[F.col(k) for k in cols],
         reason_of_code("cancellation_code").alias("cancellation_reason"),
@@ -128,9 +125,19 @@ def normalize_flights(raw_flights: DataFrame) -> DataFrame:
         .otherwise(F.coalesce(F.col("arr_delay_min") < 15, F.lit(False)))
         .alias("is_on_time"),
         delay_bucket("arr_delay_min").alias("delay_bucket"),
+        *keep,
     )
 
 
+def normalize_flights(raw_flights: DataFrame) -> DataFrame:
+    """Newest version per flight_id, then cleaned columns.
+
+    De-duplication comes first, so a newer version that is later filtered out
+    never lets an older one stand in.
+    """
+    return clean_flight_columns(latest_by_key(raw_flights, ["flight_id"]))
+
+
 def stage_flights(raw_flights: DataFrame, staged_airports: DataFrame) -> DataFrame:
     """One trustworthy row per flight whose both ends are known airports."""
     known = key_set(staged_airports, "airport_code")

@@ -89,8 +89,11 @@ def calendar_attributes(days: DataFrame) -> DataFrame:
     )
 
 
-def fact_flights(staged_flights: DataFrame) -> DataFrame:
-    """Staged flights with computed foreign keys and zero-filled cause minutes."""
+def fact_flights(staged_flights: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Staged flights with computed foreign keys and zero-filled cause minutes.
+
+    ``keep`` names extra input columns carried through at the end.
+    """
     return staged_flights.select(
         "flight_id",
         date_key("flight_date").alias("date_key"),
@@ -99,6 +102,7 @@ def fact_flights(staged_flights: DataFrame) -> DataFrame:
         md5_key("carrier_code").alias("airline_key"),
         *[c for c in FACT_COLUMNS[5:] if c not in CAUSE_COLUMNS],
         *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in CAUSE_COLUMNS],
+        *keep,
     )
 
 
