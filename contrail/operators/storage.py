@@ -52,8 +52,17 @@ class Warehouse:
         partition_by: Sequence[str] = (),
         compression: str | None = None,
         fmt: str = "parquet",
+        spread_by: Sequence[str] = (),
     ) -> DataFrame:
-        """Write ``df`` as table ``name`` and return the table read back."""
+        """Write ``df`` as table ``name`` and return the table read back.
+
+        A partitioned write is first range-partitioned on the partition columns
+        (plus ``spread_by``), so each task writes a contiguous span of partition
+        values instead of a file for every value, and a hot value is still split
+        across tasks when ``spread_by`` breaks its ties.
+        """
+        if partition_by:
+            df = df.repartitionByRange(*[F.col(c) for c in (*partition_by, *spread_by)])
         writer = df.write.mode(mode).format(fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -84,47 +93,6 @@ class Warehouse:
         return json.loads(rows[0]["value"]) if rows else None
 
 
-def replace_partitions(
-    wh: Warehouse,
-    name: str,
-    new_rows: DataFrame,
-    partition_col: str,
-    touched: DataFrame,
-) -> DataFrame:
-    """Rewrite only the partitions listed in ``touched`` (one column ``partition_col``).
-
-    ``new_rows`` must hold the full new content of those partitions. It is
-    first written to a staging folder, so the target is never read while
-    being overwritten; then the touched partitions are replaced with dynamic
-    partition overwrite. Partitions left empty are cleared by writing their
-    (empty) replacement explicitly through a delete of their folders.
-    """
-    spark = wh.spark
-    staging = wh.staging_path(name)
-    new_rows.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    staged = spark.read.parquet(staging)
-    touched_values = [r[0] for r in touched.distinct().collect()]
-    present = {r[0] for r in staged.select(partition_col).distinct().collect()}
-    emptied = [v for v in touched_values if v not in present]
-    target = wh.path(name)
-    if emptied:
-        _delete_partition_folders(spark, target, partition_col, emptied)
-    staged_cast = staged.select(*[F.col(c) for c in staged.columns])
-    (
-        staged_cast.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(target)
-    )
-    _delete_tree(spark, staging)
-    return spark.read.parquet(target)
-
-
-def _delete_partition_folders(spark: SparkSession, target: str, col: str, values) -> None:
-    for v in values:
-        _delete_tree(spark, f"{target}/{col}={v}")
-
-
 def _delete_tree(spark: SparkSession, path: str) -> None:
     """Remove a folder this module created itself (staging copies and replaced partitions)."""
     jvm = spark.sparkContext._jvm

@@ -42,7 +42,7 @@ def date_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def flight_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The flight fact, written partitioned by flight date for date pruning."""
-    return FlightLayers(spark, source_dir).materialize("fact_flights", partition_by=["flight_date"])
+    return FlightLayers(spark, source_dir).materialize("fact_flights", partition_by=["flight_date"], spread_by=["flight_id"])
 
 
 def delay_cause_fact(spark: SparkSession, source_dir: str) -> DataFrame:
