@@ -64,12 +64,15 @@ def _r(x, d):
 def standardization(train: DataFrame, cols: list[str]) -> dict[str, tuple[float, float]]:
     """Training mean and population standard deviation of each feature (one aggregate)."""
     row = train.agg(*[F.avg(c).alias(f"m_{c}") for c in cols], *[F.stddev_pop(c).alias(f"s_{c}") for c in cols]).collect()[0]
-    return {c: (float(row[f"m_{c}"]), float(row[f"s_{c}"])) for c in cols}
+    return {c: (float(row[f"m_{c}"] or 0.0), float(row[f"s_{c}"] or 0.0)) for c in cols}
 
 
 def standardized(df: DataFrame, stats: dict[str, tuple[float, float]]) -> DataFrame:
+    """z-scores by training statistics; a NULL feature takes the training mean (z = 0)."""
     cols = [
-        F.when(F.lit(s) > 0, (F.col(c).cast("double") - F.lit(m)) / F.lit(s)).otherwise(F.lit(0.0)).alias(f"z_{c}")
+        F.coalesce(
+            F.when(F.lit(s) > 0, (F.col(c).cast("double") - F.lit(m)) / F.lit(s)).otherwise(F.lit(0.0)), F.lit(0.0)
+        ).alias(f"z_{c}")
         for c, (m, s) in stats.items()
     ]
     return df.select("*", *cols)
@@ -122,10 +125,16 @@ def boosted_pipeline(settings: dict | None = None) -> Pipeline:
     return Pipeline(stages=[*indexers, assembler, gbt])
 
 
+# Stand-in for a missing numeric feature; every real feature value is non-negative.
+MISSING_FEATURE = -1.0
+
+
 def boosted_input(df: DataFrame) -> DataFrame:
-    return df.withColumn("is_weekend_num", F.col("is_weekend").cast("double")).withColumn(
-        "label", F.col(fe.LABEL).cast("double")
-    )
+    """Model inputs: NULL numbers become ``MISSING_FEATURE`` so trees can split them off."""
+    filled = {c: F.coalesce(F.col(c).cast("double"), F.lit(MISSING_FEATURE)) for c in BOOSTED_NUMERIC}
+    filled["is_weekend_num"] = F.coalesce(F.col("is_weekend").cast("double"), F.lit(MISSING_FEATURE))
+    filled["label"] = F.col(fe.LABEL).cast("double")
+    return df.withColumns(filled)
 
 
 def fit_boosted(split_features: DataFrame, settings: dict | None = None) -> PipelineModel:
