@@ -46,6 +46,11 @@ class Rule:
     mostly: float = 1.0
     args: dict[str, Any] = field(default_factory=dict)
 
+    @property
+    def expectation(self) -> str:
+        """Reported rule name; membership in a table's values reports as a set check."""
+        return "in_set" if self.kind == "in_column" else self.kind
+
     @property
     def column_label(self) -> str | None:
         if self.kind == "compound_unique":
@@ -133,7 +138,7 @@ def run_rules(spark: SparkSession, df: DataFrame, rules: list[Rule], value_sets:
         n = rule.rule_no
         if rule.kind == "row_count":
             ok = rule.args["min"] <= total <= rule.args["max"]
-            rows.append((n, rule.table, rule.kind, None, rule.severity, ok, None, None))
+            rows.append((n, rule.table, rule.expectation, None, rule.severity, ok, None, None))
             continue
         unexpected = int(counts[f"u{n}"])
         if rule.kind == "not_null":
@@ -147,7 +152,7 @@ def run_rules(spark: SparkSession, df: DataFrame, rules: list[Rule], value_sets:
             evaluated = int(counts[f"e{n}"])
             ok = _passes(evaluated - unexpected, evaluated, rule.mostly)
             element = total
-        rows.append((n, rule.table, rule.kind, rule.column_label, rule.severity, ok, unexpected, element))
+        rows.append((n, rule.table, rule.expectation, rule.column_label, rule.severity, ok, unexpected, element))
     return spark.createDataFrame(rows, RESULT_SCHEMA)
 
 
