@@ -61,11 +61,30 @@ class FeedMaintainer:
         )
         query.awaitTermination()
 
+    def compact(self) -> DataFrame:
+        """Fold change sets newer than the last compaction into the keyed table of newest versions.
+
+        Each compaction reads the previous compacted version plus only the new
+        change sets and writes a new version folder; a record names the current
+        version and the last batch it includes.
+        """
+        state = self.wh.read_json_record("feed_compaction") or {"upto": -1, "version": 0}
+        changes = self.spark.read.parquet(self.changes)
+        fresh = changes.where(F.col("batch") > F.lit(state["upto"]))
+        upto = fresh.agg(F.max("batch")).collect()[0][0]
+        if upto is None:
+            return self.wh.read(f"feed_current_raw/v{state['version']}")
+        rows = fresh.drop("batch")
+        if state["version"] > 0:
+            rows = self.wh.read(f"feed_current_raw/v{state['version']}").unionByName(rows)
+        version = state["version"] + 1
+        compacted = self.wh.write(latest_by_key(rows, ["flight_id"]), f"feed_current_raw/v{version}")
+        self.wh.write_json_record("feed_compaction", {"upto": int(upto), "version": version})
+        return compacted
+
     def current(self, airports: DataFrame) -> DataFrame:
-        """Newest version per flight over all change sets, compacted, then cleaned as staging does."""
-        changes = self.spark.read.parquet(self.changes).drop("batch")
-        newest = latest_by_key(changes, ["flight_id"])
-        compact = self.wh.write(newest, "feed_current_raw")
+        """Newest version per flight (compacted), cleaned and filtered exactly as staging does."""
+        compact = self.compact()
         cleaned = clean_flight_columns(compact.withColumnRenamed("_loaded_at", "version_loaded_at"), keep=("version_loaded_at",))
         known = key_set(airports, "airport_code")
         kept = semi_join_known(semi_join_known(cleaned, "origin_airport", known), "dest_airport", known)
@@ -84,6 +103,7 @@ def flight_feed_stream_job(spark: SparkSession, source_dir: str, files_per_batch
     feed = FeedMaintainer(spark, wh, schema, files_per_batch)
     land_feed_by_load(raw, landing, loads[:half])
     feed.run_available(landing)
+    feed.compact()
     land_feed_by_load(raw, landing, loads[half:])
     FeedMaintainer(spark, wh, schema, files_per_batch).run_available(landing)
     return feed.current(airports)
