@@ -187,10 +187,14 @@ class FeatureLayers(FlightLayers):
     @property
     def flight_features(self) -> DataFrame:
         if "flight_features" not in self.__dict__:
+            # The fact feeds three size-checked aggregates and the main join: persist it once.
+            if "fact_flights" not in self.__dict__:
+                self.persist_work("fact_flights")
             self.__dict__["flight_features"] = flight_features(self.fact_flights, self.dim_date, self.dim_airline)
         return self.__dict__["flight_features"]
 
 
+
 def feature_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return FeatureLayers(spark, source_dir).materialize("flight_features")
 

@@ -64,7 +64,8 @@ class FlightLayers:
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return star.dim_date(self.stage_flights)
+        # The fact holds exactly the staged flights, and is the layer most often persisted.
+        return star.dim_date(self.fact_flights)
 
     @cached_property
     def fact_flights(self) -> DataFrame:
@@ -94,6 +95,17 @@ class FlightLayers:
     def daily_ops_summary(self) -> DataFrame:
         return marts.daily_ops_summary(self.fact_flights)
 
+    def persist_work(self, name: str) -> DataFrame:
+        """Write layer ``name`` as an intermediate table and use it from then on.
+
+        Used before a layer feeds several jobs (size checks, branches), so its
+        lineage runs once instead of once per consumer.
+        """
+        df = getattr(self, name)
+        written = self.warehouse.write(df, f"_work/{name}").select(*df.columns)
+        self.__dict__[name] = written
+        return written
+
     def materialize(self, name: str, **write_options) -> DataFrame:
         """Write layer ``name`` to the warehouse, and use the written copy from then on."""
         df = getattr(self, name)

@@ -156,6 +156,8 @@ class ReconciliationFailed(RuntimeError):
 
 
 def reconcile_layers(spark: SparkSession, layers: FlightLayers, write: bool = True, enforce: bool = False) -> DataFrame:
+    if "stage_flights" not in layers.__dict__:
+        layers.persist_work("stage_flights")
     rows = [
         reconcile_table("flights", layers.raw.flights, layers.stage_flights, "flight_id"),
         reconcile_table("airports", layers.raw.airports, layers.stage_airports, "airport_code"),
