@@ -6,16 +6,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Dimensions (airports, carriers, calendar days, lookups) are broadcast only up
-# to this many rows; beyond it the planner's shuffle join is used.
+# to this many rows, or when the optimizer's size bound is at most this many bytes;
+# beyond that the planner's shuffle join is used.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after counting that the side is small.
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` (bytes), or None where the plan is not reachable.
 
-    The count is one cheap job on a dimension; a side above the bound is left
-    to the optimizer (sort-merge or shuffled hash join, with AQE re-planning).
+    Without cost-based statistics the estimate starts from file sizes and is
+    carried unchanged through filters, projections, joins and aggregations, so
+    it bounds the result from above. A generator (explode) can multiply rows
+    beyond the estimate, so plans containing one get no estimate.
     """
+    try:
+        plan = df._jdf.queryExecution().optimizedPlan()
+        if "Generate" in plan.toString():
+            return None
+        size = plan.stats().sizeInBytes()
+        return int(size if isinstance(size, int) else size.toString())
+    except Exception:
+        return None
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                      max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Hint a broadcast only when the side is proven small.
+
+    First the optimizer's size bound is checked (no job runs); when it is too
+    large or unknown, the side is counted. A side above both bounds is left to
+    the optimizer (sort-merge or shuffled hash join, with AQE re-planning).
+    """
+    est = estimated_bytes(df)
+    if est is not None and est <= max_bytes:
+        return F.broadcast(df)
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
 

@@ -128,23 +128,38 @@ def row_level_diff(raw: DataFrame, staged: DataFrame, key: str) -> DataFrame:
 
 def reconcile_table(source: str, raw: DataFrame, staged: DataFrame, key: str | None,
                     source_rows: int | None = None) -> tuple:
-    raw_rows = raw.count()
-    staging_rows = staged.count()
-    source_rows = raw_rows if source_rows is None else source_rows
-    fidelity = source_rows == raw_rows
+    """Counts, duplicates and the keyed diff of one table, in a single aggregation.
+
+    Rows are counted per key on each side (NULL keys form their own group,
+    which counts toward the totals but never matches), the two count tables
+    are fully joined, and one aggregate yields every figure.
+    """
     if key is None:
+        counts = raw.agg(F.count(F.lit(1)).alias("r")).crossJoin(staged.agg(F.count(F.lit(1)).alias("s"))).collect()[0]
+        raw_rows, staging_rows = int(counts["r"]), int(counts["s"])
+        source_rows = raw_rows if source_rows is None else source_rows
+        fidelity = source_rows == raw_rows
         ok = fidelity and staging_rows <= raw_rows
         return (source, source_rows, raw_rows, fidelity, 0, staging_rows, None, None, None, None,
                 "RECONCILED" if ok else "FAIL")
-    distinct = raw.where(F.col(key).isNotNull()).select(key).distinct().count()
-    duplicates = raw_rows - distinct
-    diff = row_level_diff(raw, staged, key)
-    totals = diff.agg(
-        F.sum(F.when(F.col("class") == "matched", F.col("raw_rows") * F.col("staging_rows"))).alias("m"),
-        F.sum(F.when(F.col("class") == "raw_only", F.col("raw_rows"))).alias("r"),
-        F.sum(F.when(F.col("class") == "staging_only", F.col("staging_rows"))).alias("s"),
+    r = raw.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("rn"))
+    s = staged.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("sn"))
+    joined = r.join(s, r["_k"] == s["_k"], "full").select(
+        F.coalesce(r["_k"], s["_k"]).alias("_k"), "rn", "sn")
+    keyed = F.col("_k").isNotNull()
+    t = joined.agg(
+        F.coalesce(F.sum("rn"), F.lit(0)).alias("raw_rows"),
+        F.coalesce(F.sum("sn"), F.lit(0)).alias("staging_rows"),
+        F.count_if(keyed & F.col("rn").isNotNull()).alias("distinct"),
+        F.coalesce(F.sum(F.when(keyed & F.col("rn").isNotNull() & F.col("sn").isNotNull(), F.col("rn") * F.col("sn"))), F.lit(0)).alias("m"),
+        F.coalesce(F.sum(F.when(keyed & F.col("sn").isNull(), F.col("rn"))), F.lit(0)).alias("ro"),
+        F.coalesce(F.sum(F.when(keyed & F.col("rn").isNull(), F.col("sn"))), F.lit(0)).alias("so"),
     ).collect()[0]
-    matched, raw_only, staging_only = (int(totals[c] or 0) for c in ("m", "r", "s"))
+    raw_rows, staging_rows = int(t["raw_rows"]), int(t["staging_rows"])
+    source_rows = raw_rows if source_rows is None else source_rows
+    fidelity = source_rows == raw_rows
+    duplicates = raw_rows - int(t["distinct"])
+    matched, raw_only, staging_only = int(t["m"]), int(t["ro"]), int(t["so"])
     unexplained = max(raw_only - duplicates, 0)
     ok = fidelity and staging_only == 0 and unexplained == 0
     return (source, source_rows, raw_rows, fidelity, duplicates, staging_rows, matched, raw_only,
