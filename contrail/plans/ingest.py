@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -335,24 +335,16 @@ def ingest_layout(
     weather = with_lineage(spark.createDataFrame([], WEATHER_SCHEMA), loaded_at, "none")
 
     base = f"raw_{layout.name}"
-    flights_w = warehouse.write(flights, f"{base}/flights")
-    airports_w = warehouse.write(airports, f"{base}/airports")
-    carriers_w = warehouse.write(carriers, f"{base}/carriers")
-    weather_w = warehouse.write(weather, f"{base}/weather")
-
+    # Extracted counts are observed while each table is written (no extra pass);
+    # loaded counts are taken independently from what landed.
+    extracted, written = {}, {}
+    for table, df in (("flights", flights), ("airports", airports), ("carriers", carriers), ("weather", weather)):
+        obs = Observation(f"extract_{table}")
+        written[table] = warehouse.write(df.observe(obs, F.count(F.lit(1)).alias("rows")), f"{base}/{table}")
+        extracted[table] = int(obs.get["rows"]) if table != "weather" else 0
+    flights_w, airports_w, carriers_w = written["flights"], written["airports"], written["carriers"]
+    loaded = {table: df.count() for table, df in written.items()}
     batch = batch_id_of(loaded_at)
-    extracted = {
-        "flights": accepted.count(),
-        "airports": airports.count(),
-        "carriers": carriers.count(),
-        "weather": 0,
-    }
-    loaded = {
-        "flights": flights_w.count(),
-        "airports": airports_w.count(),
-        "carriers": carriers_w.count(),
-        "weather": weather_w.count(),
-    }
     rows = [
         (batch, layout.folder if t == "flights" else "derived", t, extracted[t], loaded[t], loaded_at,
          "OK" if extracted[t] == loaded[t] else "ROW_COUNT_MISMATCH")
