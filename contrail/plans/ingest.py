@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -335,13 +335,10 @@ def ingest_layout(
     weather = with_lineage(spark.createDataFrame([], WEATHER_SCHEMA), loaded_at, "none")
 
     base = f"raw_{layout.name}"
-    # Extracted counts are observed while each table is written (no extra pass);
-    # loaded counts are taken independently from what landed.
-    extracted, written = {}, {}
-    for table, df in (("flights", flights), ("airports", airports), ("carriers", carriers), ("weather", weather)):
-        obs = Observation(f"extract_{table}")
-        written[table] = warehouse.write(df.observe(obs, F.count(F.lit(1)).alias("rows")), f"{base}/{table}")
-        extracted[table] = int(obs.get["rows"]) if table != "weather" else 0
+    # Extracted counts come from the derivations, loaded counts from what landed.
+    sources = {"flights": flights, "airports": airports, "carriers": carriers, "weather": weather}
+    written = {table: warehouse.write(df, f"{base}/{table}") for table, df in sources.items()}
+    extracted = {table: (df.count() if table != "weather" else 0) for table, df in sources.items()}
     flights_w, airports_w, carriers_w = written["flights"], written["airports"], written["carriers"]
     loaded = {table: df.count() for table, df in written.items()}
     batch = batch_id_of(loaded_at)
