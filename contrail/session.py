@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -55,9 +54,6 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the checkpoint root for one run's written tables."""
+    """A fresh folder under the checkpoint root for one run's tables; the first write creates it."""
     root = checkpoint_root(spark)
-    path = f"{root}/contrail/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{root}/contrail/{purpose}-{uuid.uuid4().hex[:12]}"
