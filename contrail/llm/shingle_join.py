@@ -106,15 +106,15 @@ MARKED = "doc_id long, n_shingles long, digest binary, marks array<long>"
 STORED = "doc_id long, grams binary"
 ARROW = {MARKED: [pa.int64(), pa.binary(), pa.list_(pa.int64())], STORED: [pa.binary()]}
 NAMES = {schema: [column.split()[0] for column in schema.split(", ")] for schema in ARROW}
-COMPARED = "a long, b long, linked boolean, apart array<long>, size long"
+COMPARED = "a long, b long, linked boolean, apart array<long>, differing long, size long"
 
 
 def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Whether sets `a` and `b` are linked; `apart` has the first n-grams by which b differs from a."""
+    """Whether sets `a` and `b` are linked; `apart` has the first of the `differing` n-grams between them."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked, apart, sizes = [], [], []
+            linked, apart, differing, sizes = [], [], [], []
             for x, y in zip(batch["a_grams"], batch["b_grams"]):
                 one, two = np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)
                 place = np.minimum(np.searchsorted(one, two), len(one) - 1)
@@ -128,10 +128,12 @@ def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                     lacking[place[found]] = False
                     first = np.concatenate((first, one[lacking][: wanted - len(first)]))
                 apart.append(first.view(np.int64))
+                differing.append(len(one) + len(two) - 2 * shared)
                 sizes.append(len(two))
             yield pa.RecordBatch.from_arrays(
-                [batch["a"], batch["b"], pa.array(linked, pa.bool_()), pa.array(apart, pa.list_(pa.int64())), pa.array(sizes, pa.int64())],
-                names=["a", "b", "linked", "apart", "size"],
+                [batch["a"], batch["b"], pa.array(linked, pa.bool_()), pa.array(apart, pa.list_(pa.int64())),
+                 pa.array(differing, pa.int64()), pa.array(sizes, pa.int64())],
+                names=["a", "b", "linked", "apart", "differing", "size"],
             )
 
     with_a = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("a_grams")), "a")
@@ -159,6 +161,19 @@ def least_reachable(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _hub_pairs(marks: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each document b with the hub a of every group that has a mark in common.
+
+    The hub is the document that shares most marks: the copy with the fewest edits of its own.
+    """
+    repeated = marks.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1")
+    shared = settled(marks.join(repeated, "mark").select("mark", "doc_id"), "shared-marks")
+    known = shared.join(shared.groupBy("doc_id").agg(F.count("*").alias("n")), "doc_id")
+    hubs = known.groupBy("mark").agg(F.max(F.struct("n", (-F.col("doc_id")).alias("minus"))).alias("most"))
+    hubs = hubs.select("mark", (-F.col("most.minus")).alias("a"))
+    return shared.join(hubs, "mark").select("a", F.col("doc_id").alias("b")).where("a <> b").distinct()
+
+
 def shingle_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """`doc_id, n_shingles, component_id`: each document's group of directly or indirectly linked ones.
 
@@ -175,21 +190,25 @@ def shingle_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     classes = settled(full.groupBy("digest").agg(F.min("doc_id").alias("first_id")), "shingle-classes")
     heads = full.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     marks = heads.select("doc_id", F.explode("marks").alias("mark"))
-    hubs = marks.groupBy("mark").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last")
-    near_hub = marks.join(hubs.select("mark", "a"), "mark").select("a", F.col("doc_id").alias("b")).where("a < b")
-    near_hub = settled(near_hub.distinct(), "shingle-pairs")
+    near_hub = settled(_hub_pairs(marks.repartition("mark")), "shingle-pairs")
 
     involved = near_hub.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = docs.select("doc_id", "text").join(involved, "doc_id", "left_semi")
-    stored = settled(_sets(texts, words, STORED, lambda grams: (grams.tobytes(),)), "shingle-sets").dropDuplicates(["doc_id"])
+    texts = texts.dropDuplicates(["doc_id"])
+    stored = settled(_sets(texts, words, STORED, lambda grams: (grams.tobytes(),)), "shingle-sets")
     compared = settled(_compare(near_hub, stored, percent), "shingle-compared")
 
-    first = compared.select("a", "b", "linked", "size", F.posexplode("apart").alias("place", "gram"))
-    one = first.where("NOT linked").select("a", "gram", *[F.col(c).alias(f"one_{c}") for c in ("b", "size", "place")])
-    differ = (F.col("size") + F.col("one_size")) * ((100 - percent) / (100 + percent)) + 1e-6
-    close = (F.col("b") != F.col("one_b")) & (F.col("place") + F.col("one_place") <= differ)
+    first = compared.select("a", "b", "linked", "size", "differing", F.posexplode("apart").alias("place", "gram"))
+    one = first.where("NOT linked").select(
+        "a", "gram", *[F.col(c).alias(f"one_{c}") for c in ("b", "size", "differing", "place")]
+    )
+    most = (F.col("size") + F.col("one_size")) * ((100 - percent) / (100 + percent)) + 1e-6
+    close = (F.col("b") != F.col("one_b")) & (F.col("place") + F.col("one_place") <= most)
+    # From their first common difference on, two sets must share enough to be no further apart.
+    still_common = F.least(F.col("differing") - F.col("place"), F.col("one_differing") - F.col("one_place"))
+    enough = F.col("differing") + F.col("one_differing") - 2 * still_common <= most
     alike = (F.col("size") * 100 >= F.col("one_size") * percent) & (F.col("one_size") * 100 >= F.col("size") * percent)
-    others = first.join(one, ["a", "gram"]).where(close & alike)
+    others = first.join(one, ["a", "gram"]).where(close & enough & alike)
     others = others.select(F.least("b", "one_b").alias("a"), F.greatest("b", "one_b").alias("b")).distinct()
     more = _compare(settled(others, "shingle-more-pairs"), stored, percent)
 
