@@ -198,7 +198,12 @@ def shingle_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     stored = settled(_sets(texts, words, STORED, lambda grams: (grams.tobytes(),)), "shingle-sets")
     compared = settled(_compare(near_hub, stored, percent), "shingle-compared")
 
-    first = compared.select("a", "b", "linked", "size", "differing", F.posexplode("apart").alias("place", "gram"))
+    # First only what finds n-grams that occur twice around a hub; few do, and get the rest.
+    placed = compared.select("a", "b", F.posexplode("apart").alias("place", "gram"))
+    placed = placed.select("a", "b", "place", F.xxhash64("a", "gram").alias("gram")).repartition("gram")
+    repeated = placed.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    shared = settled(placed.join(repeated, "gram"), "shared-differences")
+    first = shared.join(compared.drop("apart"), ["a", "b"])
     one = first.where("NOT linked").select(
         "a", "gram", *[F.col(c).alias(f"one_{c}") for c in ("b", "size", "differing", "place")]
     )
