@@ -106,12 +106,13 @@ def _typed(raw: Column, kind: str) -> tuple[Column, Column]:
         value = F.to_date(F.try_to_timestamp(raw, F.lit("yyyy-MM-dd")))
     else:
         num = raw.try_cast("double")
+        num = F.when(F.abs(num) < float("inf"), num)  # NaN orders above infinity
         if kind == "num":
             value = num
         elif kind == "int":
-            value = F.round(num, 0).cast("int")
+            value = F.round(num, 0).try_cast("int")
         else:
-            value = hhmm_to_minutes(F.round(num, 0).cast("int"))
+            value = hhmm_to_minutes(F.round(num, 0).try_cast("int"))
     bad = raw.isNotNull() & value.isNull()
     return value, bad
 
