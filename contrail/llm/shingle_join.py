@@ -27,6 +27,8 @@ from contrail.llm.tables import documents, settled
 
 #: Sizes in one class differ by less than the threshold to this power.
 CLASS_WIDTH = 4
+#: Ids or pairs of ids up to this number (some 30 MB) go to the sets; beyond, both sides are shuffled.
+BROADCAST_ROWS = 1_000_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BASE = np.uint64(0xD6E8FEB86659FD93)
@@ -109,6 +111,10 @@ NAMES = {schema: [column.split()[0] for column in schema.split(", ")] for schema
 COMPARED = "a long, b long, linked boolean, apart array<long>, differing long, size long"
 
 
+def _sent_if_small(ids: DataFrame) -> DataFrame:
+    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
+
+
 def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Whether sets `a` and `b` are linked; `apart` has the first of the `differing` n-grams between them."""
 
@@ -136,7 +142,7 @@ def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 names=["a", "b", "linked", "apart", "differing", "size"],
             )
 
-    with_a = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("a_grams")), "a")
+    with_a = sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("a_grams")).join(_sent_if_small(pairs), "a")
     with_b = with_a.join(sets.select(F.col("doc_id").alias("b"), F.col("grams").alias("b_grams")), "b")
     return with_b.select("a", "b", "a_grams", "b_grams").mapInArrow(compare, COMPARED)
 
@@ -188,7 +194,7 @@ def shingle_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     sets = settled(_sets(docs, words, MARKED, marked), "shingle-marks")
     full = sets.where("doc_id IS NOT NULL AND n_shingles > 0")
     classes = settled(full.groupBy("digest").agg(F.min("doc_id").alias("first_id")), "shingle-classes")
-    heads = full.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+    heads = full.join(_sent_if_small(classes.select(F.col("first_id").alias("doc_id"))), "doc_id", "left_semi")
     marks = heads.select("doc_id", F.explode("marks").alias("mark"))
     near_hub = settled(_hub_pairs(marks.repartition("mark")), "shingle-pairs")
 
