@@ -81,6 +81,12 @@ def _following(column: str) -> Column:
     return F.lead(column).over(Window.partitionBy("stretch").orderBy("carried", "key", "tie"))
 
 
+def _borders_up_to(borders: list[int]) -> Column:
+    """How many of the borders are no greater than `key`."""
+    every = F.array(*[F.lit(b).cast("long") for b in borders])
+    return F.size(F.filter(every, lambda b: b <= F.col("key")))
+
+
 def with_next_text(docs: DataFrame) -> DataFrame:
     """`doc_id, text, next_text` and the order's columns, with each document's successor by `doc_id`.
 
@@ -93,10 +99,13 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     stretches = 3 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = [i / stretches for i in range(stretches)]
     firsts = docs.agg(F.min(key), F.percentile_approx(key, shares, 10 * stretches)).first()
-    borders = sorted({firsts[0], *firsts[1]}) if firsts[0] is not None else [0]
+    rough = sorted({firsts[0], *firsts[1]}) if firsts[0] is not None else [0]
+    # Percentiles are exact to 53 bits only, so the first id of each stretch is looked up.
+    lowest = docs.select(key.alias("key")).groupBy(_borders_up_to(rough)).agg(F.min("key").alias("key"))
+    borders = sorted(r["key"] for r in lowest.collect()) or [0]
     every_border = F.array(*[F.lit(b).cast("long") for b in borders])
     placed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), key.alias("key")).withColumn(
-        "own", F.size(F.filter(every_border, lambda b: b <= F.col("key"))) - 1
+        "own", _borders_up_to(borders) - 1
     )
     is_first = F.element_at(every_border, F.col("own") + 1) == F.col("key")
     before = F.pmod(F.col("own") - 1, F.lit(len(borders)))
