@@ -10,7 +10,8 @@ Copies and near copies come in large groups, and no step writes out a group's pa
 2. Of all sets that agree on a fragment, each is compared with one of them only, the hub.
 3. Two sets near the hub are linked through it. Any other two that are similar must share an n-gram
    among the first by which they differ from the hub (those that the hub lacks come first), for the
-   differences they don't share are few. Sets that share one there are compared.
+   differences they don't share are few. Sets that share one there are compared, unless their
+   parities differ in too many places.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from contrail.llm.tables import documents, settled
 CLASS_WIDTH = 4
 #: Ids or pairs of ids up to this number (some 30 MB) go to the sets; beyond, both sides are shuffled.
 BROADCAST_ROWS = 1_000_000
+PARITY_WORDS = 8
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BASE = np.uint64(0xD6E8FEB86659FD93)
@@ -92,6 +94,16 @@ def fragment_marks(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(marks).view(np.int64)
 
 
+def parity(grams: np.ndarray) -> np.ndarray:
+    """Whether each of 512 equal ranges of hashes holds an odd number of n-grams, as bits of 8 words.
+
+    Every n-gram that only one of two sets has changes one bit, so the sets differ in at least as
+    many n-grams as their parities do in bits, whatever their sizes.
+    """
+    odd = np.bincount((grams >> np.uint64(55)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _sets(docs: DataFrame, words: int, schema: str, row_of) -> DataFrame:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,7 +120,7 @@ MARKED = "doc_id long, n_shingles long, digest binary, marks array<long>"
 STORED = "doc_id long, grams binary"
 ARROW = {MARKED: [pa.int64(), pa.binary(), pa.list_(pa.int64())], STORED: [pa.binary()]}
 NAMES = {schema: [column.split()[0] for column in schema.split(", ")] for schema in ARROW}
-COMPARED = "a long, b long, linked boolean, apart array<long>, differing long, size long"
+COMPARED = "a long, b long, linked boolean, apart array<long>, differing long, size long, parity array<long>"
 
 
 def _sent_if_small(ids: DataFrame) -> DataFrame:
@@ -120,7 +132,7 @@ def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked, apart, differing, sizes = [], [], [], []
+            linked, apart, differing, sizes, parities = [], [], [], [], []
             for x, y in zip(batch["a_grams"], batch["b_grams"]):
                 one, two = np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)
                 place = np.minimum(np.searchsorted(one, two), len(one) - 1)
@@ -136,10 +148,12 @@ def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 apart.append(first.view(np.int64))
                 differing.append(len(one) + len(two) - 2 * shared)
                 sizes.append(len(two))
+                parities.append(parity(two))
             yield pa.RecordBatch.from_arrays(
                 [batch["a"], batch["b"], pa.array(linked, pa.bool_()), pa.array(apart, pa.list_(pa.int64())),
-                 pa.array(differing, pa.int64()), pa.array(sizes, pa.int64())],
-                names=["a", "b", "linked", "apart", "differing", "size"],
+                 pa.array(differing, pa.int64()), pa.array(sizes, pa.int64()),
+                 pa.array(parities, pa.list_(pa.int64()))],
+                names=["a", "b", "linked", "apart", "differing", "size", "parity"],
             )
 
     with_a = sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("a_grams")).join(_sent_if_small(pairs), "a")
@@ -152,7 +166,9 @@ def least_reachable(links: DataFrame) -> DataFrame:
 
     In each round an id takes the least label among its neighbours, then that label's own label.
     """
-    both = settled(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "links")
+    # One pass over `links`; a union with the reverse would find them twice.
+    ways = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("way")
+    both = settled(links.select(ways).select("way.*").distinct(), "links")
     labels = settled(both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.first("a")).alias("component")), "labels")
     while True:
         near = both.join(labels, both.b == labels.id).groupBy("a").agg(F.min("component").alias("near"))
@@ -211,7 +227,7 @@ def shingle_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     shared = settled(placed.join(repeated, "gram"), "shared-differences")
     first = shared.join(compared.drop("apart"), ["a", "b"])
     one = first.where("NOT linked").select(
-        "a", "gram", *[F.col(c).alias(f"one_{c}") for c in ("b", "size", "differing", "place")]
+        "a", "gram", *[F.col(c).alias(f"one_{c}") for c in ("b", "size", "differing", "place", "parity")]
     )
     most = (F.col("size") + F.col("one_size")) * ((100 - percent) / (100 + percent)) + 1e-6
     close = (F.col("b") != F.col("one_b")) & (F.col("place") + F.col("one_place") <= most)
@@ -219,7 +235,8 @@ def shingle_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     still_common = F.least(F.col("differing") - F.col("place"), F.col("one_differing") - F.col("one_place"))
     enough = F.col("differing") + F.col("one_differing") - 2 * still_common <= most
     alike = (F.col("size") * 100 >= F.col("one_size") * percent) & (F.col("one_size") * 100 >= F.col("size") * percent)
-    others = first.join(one, ["a", "gram"]).where(close & enough & alike)
+    odd_apart = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("one_parity")[i])) for i in range(PARITY_WORDS))
+    others = first.join(one, ["a", "gram"]).where(close & enough & alike & (odd_apart <= most))
     others = others.select(F.least("b", "one_b").alias("a"), F.greatest("b", "one_b").alias("b")).distinct()
     more = _compare(settled(others, "shingle-more-pairs"), stored, percent)
 
