@@ -215,8 +215,11 @@ def shingle_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     near_hub = settled(_hub_pairs(marks.repartition("mark")), "shingle-pairs")
 
     involved = near_hub.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select("doc_id", "text").join(involved, "doc_id", "left_semi")
-    texts = texts.dropDuplicates(["doc_id"])
+    # Only texts of repeated ids are shuffled, to keep one of each.
+    repeats = full.groupBy("doc_id").agg(F.count("*").alias("n"))
+    involved = settled(involved.join(repeats, "doc_id"), "shingle-involved")
+    texts = docs.select("doc_id", "text").join(_sent_if_small(involved), "doc_id")
+    texts = texts.where("n = 1").unionByName(texts.where("n > 1").dropDuplicates(["doc_id"]))
     stored = settled(_sets(texts, words, STORED, lambda grams: (grams.tobytes(),)), "shingle-sets")
     compared = settled(_compare(near_hub, stored, percent), "shingle-compared")
 
