@@ -49,7 +49,9 @@ class FrequencyTable:
 
     @classmethod
     def of(cls, ids: np.ndarray) -> FrequencyTable:
-        tokens, counts = np.unique(ids, return_counts=True)
+        counts = np.bincount(ids)
+        tokens = np.flatnonzero(counts)
+        counts = counts[tokens]
         bits = max(16, len(tokens).bit_length() + 2)
         spare = (1 << bits) - len(tokens)  # every token keeps a frequency of one at least
         frequencies = 1 + counts.astype(np.int64) * spare // max(1, len(ids))
@@ -98,7 +100,9 @@ def decode_block(data: bytes, count: int, table: FrequencyTable) -> np.ndarray:
 
 def file_bytes(doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> bytes:
     table = FrequencyTable.of(ids)
-    symbols = np.searchsorted(table.tokens, ids)
+    place_of = np.zeros(int(table.tokens.max(initial=0)) + 1, np.int64)
+    place_of[table.tokens] = np.arange(len(table.tokens))
+    symbols = place_of[ids]
     blocks = [encode_block(symbols[i : i + BLOCK_TOKENS], table) for i in range(0, len(ids), BLOCK_TOKENS)]
     columns = [compress(c.tobytes()) for c in (doc_ids.astype("<i8"), lengths.astype("<i8"), table.tokens, table.frequencies)]
     header = compress(json.dumps({

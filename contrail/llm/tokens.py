@@ -12,15 +12,20 @@ import os
 import re
 from collections.abc import Iterable, Sequence
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import islice
 
 import numpy as np
 
 #: What a tokenizer's patterns count as white space.
 _SPACE = r"\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+#: White space and a word of Latin script. Such pieces stay apart when they follow each other, and the
+#: tokenizer tells their places right; it may not once it has composed characters or changed their number.
+_JOINABLE = re.compile(r"[\t-\r ]+[!-~\u00a1-\u012f\u0131-\u024f]+")
 #: Pieces that a worker remembers; beyond them it starts afresh.
 REMEMBERED_PIECES = 600_000
+#: New pieces that the tokenizer gets as one text, since each text costs it far more than a piece.
+PIECES_AT_ONCE = 100
 
 
 class _Numbers(dict):
@@ -46,18 +51,35 @@ class WordwiseTokenizer:
     def _forget(self) -> None:
         self._numbers = _Numbers()
         self._ids = np.empty(0, np.uint32)
-        self._ends = np.zeros(1, np.int64)
+        self._starts = np.empty(0, np.int64)
+        self._lengths = np.empty(0, np.int64)
 
     def _learn(self) -> None:
         """Encode the pieces that were numbered since the last call."""
-        new = list(islice(self._numbers, len(self._ends) - 1, None))
+        new = list(islice(self._numbers, len(self._lengths), None))
         if not new:
             return
-        ids = [e.ids for e in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum()))
-        self._ids = np.concatenate((self._ids, flat))
-        self._ends = np.concatenate((self._ends, self._ends[-1] + np.cumsum(lengths)))
+        joint = np.fromiter((m is not None for m in map(_JOINABLE.fullmatch, new)), bool, len(new))
+        together, alone = np.flatnonzero(joint), np.flatnonzero(~joint)
+        groups = [together[i : i + PIECES_AT_ONCE] for i in range(0, len(together), PIECES_AT_ONCE)]
+        groups += [alone[i : i + 1] for i in range(len(alone))]
+        lengths = np.zeros(len(new), np.int64)
+        found = []
+        texts = ["".join([new[i] for i in group]) for group in groups]
+        for group, encoding in zip(groups, self._tokenizer.encode_batch(texts, add_special_tokens=False)):
+            found.append(np.array(encoding.ids, np.uint32))
+            if len(group) == 1:
+                lengths[group] = len(found[-1])
+            else:
+                ends = np.cumsum([len(new[i]) for i in group])
+                places = np.fromiter((start for start, _ in encoding.offsets), np.int64, len(found[-1]))
+                lengths[group] = np.bincount(np.searchsorted(ends, places, "right"), minlength=len(group))
+        order = np.concatenate((together, alone))
+        before = np.empty(len(new), np.int64)
+        before[order] = np.cumsum(lengths[order]) - lengths[order]
+        self._ids = np.concatenate((self._ids, *found))
+        self._starts = np.concatenate((self._starts, len(self._ids) - lengths.sum() + before))
+        self._lengths = np.concatenate((self._lengths, lengths))
 
     def _pieces(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         if len(self._numbers) > REMEMBERED_PIECES:
@@ -72,7 +94,7 @@ class WordwiseTokenizer:
         """Ids of each text as unsigned 32-bit integers; none for null and empty texts."""
         found = []
         for pieces in self._pieces(texts):
-            starts, lengths = self._ends[pieces], self._ends[pieces + 1] - self._ends[pieces]
+            starts, lengths = self._starts[pieces], self._lengths[pieces]
             before = np.cumsum(lengths) - lengths
             found.append(self._ids[np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))])
         return found
@@ -80,8 +102,7 @@ class WordwiseTokenizer:
     def count(self, texts: Sequence[str | None]) -> np.ndarray:
         """Number of ids of each text."""
         numbers = self._pieces(texts)
-        lengths = np.diff(self._ends)
-        return np.array([lengths[pieces].sum() for pieces in numbers], np.int64)
+        return np.array([self._lengths[pieces].sum() for pieces in numbers], np.int64)
 
 
 @lru_cache(maxsize=2)
