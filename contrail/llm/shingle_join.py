@@ -31,6 +31,8 @@ CLASS_WIDTH = 4
 #: Ids or pairs of ids up to this number (some 30 MB) go to the sets; beyond, both sides are shuffled.
 BROADCAST_ROWS = 1_000_000
 PARITY_WORDS = 8
+#: Parts of the global order in which overlaps are counted separately; a power of two that divides PARITY_WORDS.
+PARTS = 4
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BASE = np.uint64(0xD6E8FEB86659FD93)
@@ -117,48 +119,80 @@ def _sets(docs: DataFrame, words: int, schema: str, row_of) -> DataFrame:
 
 
 MARKED = "doc_id long, n_shingles long, digest binary, marks array<long>"
-STORED = "doc_id long, grams binary"
-ARROW = {MARKED: [pa.int64(), pa.binary(), pa.list_(pa.int64())], STORED: [pa.binary()]}
+STORED = "doc_id long, size long, parts array<binary>"
+ARROW = {MARKED: [pa.int64(), pa.binary(), pa.list_(pa.int64())], STORED: [pa.int64(), pa.list_(pa.binary())]}
 NAMES = {schema: [column.split()[0] for column in schema.split(", ")] for schema in ARROW}
-COMPARED = "a long, b long, linked boolean, apart array<long>, differing long, size long, parity array<long>"
+COUNTED = {
+    "a": pa.int64(), "b": pa.int64(), "part": pa.int32(), "size": pa.int64(), "wanted": pa.int32(), "shared": pa.int64(),
+    "differing": pa.int64(), "lacked": pa.list_(pa.int64()), "lacking": pa.list_(pa.int64()), "parity": pa.list_(pa.int64()),
+}
+COUNTED_SCHEMA = (
+    "a long, b long, part int, size long, wanted int, shared long, differing long, "
+    "lacked array<long>, lacking array<long>, parity array<long>"
+)
+
+
+def order_parts(grams: np.ndarray) -> list[bytes]:
+    """A sorted set cut at the borders between the parts of the global order."""
+    borders = np.arange(1, PARTS, dtype=np.uint64) * np.uint64((1 << 64) // PARTS)
+    return [part.tobytes() for part in np.split(grams, np.searchsorted(grams, borders))]
+
+
+def _without(grams: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Those of a sorted set that another lacks."""
+    if not len(others):
+        return grams
+    return grams[others[np.minimum(np.searchsorted(others, grams), len(others) - 1)] != grams]
 
 
 def _sent_if_small(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
 
 
-def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Whether sets `a` and `b` are linked; `apart` has the first of the `differing` n-grams between them."""
+def _part_overlaps(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """What sets `a` and `b` share, and the first n-grams between them, in each part of the order."""
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked, apart, differing, sizes, parities = [], [], [], [], []
-            for x, y in zip(batch["a_grams"], batch["b_grams"]):
-                one, two = np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)
-                place = np.minimum(np.searchsorted(one, two), len(one) - 1)
-                found = one[place] == two
-                shared = int(found.sum())
-                linked.append(100 * shared >= percent * (len(one) + len(two) - shared))
-                wanted = most_different(len(two), len(two) * 100 / percent, percent) + 1
-                first = two[~found][:wanted]
-                if len(first) < wanted:
-                    lacking = np.ones(len(one), bool)
-                    lacking[place[found]] = False
-                    first = np.concatenate((first, one[lacking][: wanted - len(first)]))
-                apart.append(first.view(np.int64))
-                differing.append(len(one) + len(two) - 2 * shared)
-                sizes.append(len(two))
-                parities.append(parity(two))
-            yield pa.RecordBatch.from_arrays(
-                [batch["a"], batch["b"], pa.array(linked, pa.bool_()), pa.array(apart, pa.list_(pa.int64())),
-                 pa.array(differing, pa.int64()), pa.array(sizes, pa.int64()),
-                 pa.array(parities, pa.list_(pa.int64()))],
-                names=["a", "b", "linked", "apart", "differing", "size", "parity"],
-            )
-
-    with_a = sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("a_grams")).join(_sent_if_small(pairs), "a")
-    with_b = with_a.join(sets.select(F.col("doc_id").alias("b"), F.col("grams").alias("b_grams")), "b")
-    return with_b.select("a", "b", "a_grams", "b_grams").mapInArrow(compare, COMPARED)
+            rows = []
+            for a, b, part, size, x, y in zip(*(column.to_pylist() for column in batch.columns)):
+                one, two = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+                lacked, lacking = _without(two, one), _without(one, two)
+                wanted = most_different(size, size * 100 / percent, percent) + 1
+                own = slice(part * PARITY_WORDS // PARTS, (part + 1) * PARITY_WORDS // PARTS)
+                rows.append((
+                    a, b, part, size, wanted, len(two) - len(lacked), len(lacked) + len(lacking),
+                    lacked[:wanted].view(np.int64), lacking[:wanted].view(np.int64), parity(two)[own],
+                ))
+            if rows:
+                arrays = [pa.array(column, kind) for column, kind in zip(zip(*rows), COUNTED.values())]
+                yield pa.RecordBatch.from_arrays(arrays, names=list(COUNTED))
+
+    parts = sets.select("doc_id", "size", F.posexplode("parts").alias("part", "grams"))
+    with_a = parts.select(F.col("doc_id").alias("a"), "part", F.col("grams").alias("a_grams")).join(_sent_if_small(pairs), "a")
+    with_b = with_a.join(parts.select(F.col("doc_id").alias("b"), "part", "size", F.col("grams").alias("b_grams")), ["b", "part"])
+    return with_b.select("a", "b", "part", "size", "a_grams", "b_grams").mapInArrow(count, COUNTED_SCHEMA)
+
+
+def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Whether sets `a` and `b` are linked; `apart` has the first of the `differing` n-grams between them.
+
+    Those that `a` lacks come first.
+    """
+    summed = _part_overlaps(pairs, sets, percent).groupBy("a", "b").agg(
+        F.first("size").alias("size"),
+        F.first("wanted").alias("wanted"),
+        F.sum("shared").alias("shared"),
+        F.sum("differing").alias("differing"),
+        F.array_sort(F.collect_list(F.struct("part", "lacked", "lacking", "parity"))).alias("parts"),
+    )
+    apart = F.concat(F.flatten("parts.lacked"), F.flatten("parts.lacking"))
+    return summed.select(
+        "a", "b",
+        (F.col("shared") * 100 >= (F.col("shared") + F.col("differing")) * percent).alias("linked"),
+        F.slice(apart, F.lit(1), F.col("wanted")).alias("apart"),
+        "differing", "size", F.flatten("parts.parity").alias("parity"),
+    )
 
 
 def least_reachable(links: DataFrame) -> DataFrame:
@@ -220,7 +254,7 @@ def shingle_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     involved = settled(involved.join(repeats, "doc_id"), "shingle-involved")
     texts = docs.select("doc_id", "text").join(_sent_if_small(involved), "doc_id")
     texts = texts.where("n = 1").unionByName(texts.where("n > 1").dropDuplicates(["doc_id"]))
-    stored = settled(_sets(texts, words, STORED, lambda grams: (grams.tobytes(),)), "shingle-sets")
+    stored = settled(_sets(texts, words, STORED, lambda grams: (len(grams), order_parts(grams))), "shingle-sets")
     compared = settled(_compare(near_hub, stored, percent), "shingle-compared")
 
     # First only what finds n-grams that occur twice around a hub; few do, and get the rest.
