@@ -32,7 +32,8 @@ CLASS_WIDTH = 4
 BROADCAST_ROWS = 1_000_000
 PARITY_WORDS = 8
 #: Parts of the global order in which overlaps are counted separately; a power of two that divides PARITY_WORDS.
-PARTS = 4
+#: Every part sends as many differences of a pair as all parts need together, so more parts shuffle more.
+PARTS = 2
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BASE = np.uint64(0xD6E8FEB86659FD93)
@@ -124,11 +125,11 @@ ARROW = {MARKED: [pa.int64(), pa.binary(), pa.list_(pa.int64())], STORED: [pa.in
 NAMES = {schema: [column.split()[0] for column in schema.split(", ")] for schema in ARROW}
 COUNTED = {
     "a": pa.int64(), "b": pa.int64(), "part": pa.int32(), "size": pa.int64(), "wanted": pa.int32(), "shared": pa.int64(),
-    "differing": pa.int64(), "lacked": pa.list_(pa.int64()), "lacking": pa.list_(pa.int64()), "parity": pa.list_(pa.int64()),
+    "differing": pa.int64(), "lacked": pa.list_(pa.int32()), "lacking": pa.list_(pa.int32()), "parity": pa.list_(pa.int64()),
 }
 COUNTED_SCHEMA = (
     "a long, b long, part int, size long, wanted int, shared long, differing long, "
-    "lacked array<long>, lacking array<long>, parity array<long>"
+    "lacked array<int>, lacking array<int>, parity array<long>"
 )
 
 
@@ -149,6 +150,11 @@ def _sent_if_small(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
 
 
+def _shortened(grams: np.ndarray) -> np.ndarray:
+    """The upper halves of hashes: enough to find candidates, which are compared in full afterwards."""
+    return (grams >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
 def _part_overlaps(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """What sets `a` and `b` share, and the first n-grams between them, in each part of the order."""
 
@@ -162,7 +168,7 @@ def _part_overlaps(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame
                 own = slice(part * PARITY_WORDS // PARTS, (part + 1) * PARITY_WORDS // PARTS)
                 rows.append((
                     a, b, part, size, wanted, len(two) - len(lacked), len(lacked) + len(lacking),
-                    lacked[:wanted].view(np.int64), lacking[:wanted].view(np.int64), parity(two)[own],
+                    _shortened(lacked[:wanted]), _shortened(lacking[: max(0, wanted - len(lacked))]), parity(two)[own],
                 ))
             if rows:
                 arrays = [pa.array(column, kind) for column, kind in zip(zip(*rows), COUNTED.values())]
