@@ -31,9 +31,6 @@ CLASS_WIDTH = 4
 #: Ids or pairs of ids up to this number (some 30 MB) go to the sets; beyond, both sides are shuffled.
 BROADCAST_ROWS = 1_000_000
 PARITY_WORDS = 8
-#: Parts of the global order in which overlaps are counted separately; a power of two that divides PARITY_WORDS.
-#: Every part sends as many differences of a pair as all parts need together, so more parts shuffle more.
-PARTS = 2
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BASE = np.uint64(0xD6E8FEB86659FD93)
@@ -133,9 +130,9 @@ COUNTED_SCHEMA = (
 )
 
 
-def order_parts(grams: np.ndarray) -> list[bytes]:
+def order_parts(grams: np.ndarray, parts: int) -> list[bytes]:
     """A sorted set cut at the borders between the parts of the global order."""
-    borders = np.arange(1, PARTS, dtype=np.uint64) * np.uint64((1 << 64) // PARTS)
+    borders = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
     return [part.tobytes() for part in np.split(grams, np.searchsorted(grams, borders))]
 
 
@@ -155,7 +152,7 @@ def _shortened(grams: np.ndarray) -> np.ndarray:
     return (grams >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
-def _part_overlaps(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _part_overlaps(pairs: DataFrame, sets: DataFrame, percent: int, parts: int) -> DataFrame:
     """What sets `a` and `b` share, and the first n-grams between them, in each part of the order."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,7 +162,7 @@ def _part_overlaps(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame
                 one, two = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
                 lacked, lacking = _without(two, one), _without(one, two)
                 wanted = most_different(size, size * 100 / percent, percent) + 1
-                own = slice(part * PARITY_WORDS // PARTS, (part + 1) * PARITY_WORDS // PARTS)
+                own = slice(part * PARITY_WORDS // parts, (part + 1) * PARITY_WORDS // parts)
                 rows.append((
                     a, b, part, size, wanted, len(two) - len(lacked), len(lacked) + len(lacking),
                     _shortened(lacked[:wanted]), _shortened(lacking[: max(0, wanted - len(lacked))]), parity(two)[own],
@@ -174,18 +171,18 @@ def _part_overlaps(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame
                 arrays = [pa.array(column, kind) for column, kind in zip(zip(*rows), COUNTED.values())]
                 yield pa.RecordBatch.from_arrays(arrays, names=list(COUNTED))
 
-    parts = sets.select("doc_id", "size", F.posexplode("parts").alias("part", "grams"))
-    with_a = parts.select(F.col("doc_id").alias("a"), "part", F.col("grams").alias("a_grams")).join(_sent_if_small(pairs), "a")
-    with_b = with_a.join(parts.select(F.col("doc_id").alias("b"), "part", "size", F.col("grams").alias("b_grams")), ["b", "part"])
+    cut = sets.select("doc_id", "size", F.posexplode("parts").alias("part", "grams"))
+    with_a = cut.select(F.col("doc_id").alias("a"), "part", F.col("grams").alias("a_grams")).join(_sent_if_small(pairs), "a")
+    with_b = with_a.join(cut.select(F.col("doc_id").alias("b"), "part", "size", F.col("grams").alias("b_grams")), ["b", "part"])
     return with_b.select("a", "b", "part", "size", "a_grams", "b_grams").mapInArrow(count, COUNTED_SCHEMA)
 
 
-def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _compare(pairs: DataFrame, sets: DataFrame, percent: int, parts: int) -> DataFrame:
     """Whether sets `a` and `b` are linked; `apart` has the first of the `differing` n-grams between them.
 
     Those that `a` lacks come first.
     """
-    summed = _part_overlaps(pairs, sets, percent).groupBy("a", "b").agg(
+    summed = _part_overlaps(pairs, sets, percent, parts).groupBy("a", "b").agg(
         F.first("size").alias("size"),
         F.first("wanted").alias("wanted"),
         F.sum("shared").alias("shared"),
@@ -236,12 +233,15 @@ def _hub_pairs(marks: DataFrame) -> DataFrame:
     return shared.join(hubs, "mark").select("a", F.col("doc_id").alias("b")).where("a <> b").distinct()
 
 
-def shingle_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+def shingle_groups(docs: DataFrame, words: int = 5, percent: int = 80, parts: int = 4) -> DataFrame:
     """`doc_id, n_shingles, component_id`: each document's group of directly or indirectly linked ones.
 
     Two documents are linked if the intersection of their n-gram sets is at least `percent` % of the
     union. A group is named by its least `doc_id`. A text without words has an empty set and is
     linked with nothing. Rows without an id have no group. Repeated rows are kept.
+
+    Overlaps are counted separately in `parts` (1, 2, 4 or 8) parts of the n-gram order. More parts
+    spread long texts over more tasks, but shuffle more; the groups are the same.
     """
 
     def marked(grams: np.ndarray):
@@ -260,8 +260,8 @@ def shingle_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     involved = settled(involved.join(repeats, "doc_id"), "shingle-involved")
     texts = docs.select("doc_id", "text").join(_sent_if_small(involved), "doc_id")
     texts = texts.where("n = 1").unionByName(texts.where("n > 1").dropDuplicates(["doc_id"]))
-    stored = settled(_sets(texts, words, STORED, lambda grams: (len(grams), order_parts(grams))), "shingle-sets")
-    compared = settled(_compare(near_hub, stored, percent), "shingle-compared")
+    stored = settled(_sets(texts, words, STORED, lambda grams: (len(grams), order_parts(grams, parts))), "shingle-sets")
+    compared = settled(_compare(near_hub, stored, percent, parts), "shingle-compared")
 
     # First only what finds n-grams that occur twice around a hub; few do, and get the rest.
     placed = compared.select("a", "b", F.posexplode("apart").alias("place", "gram"))
@@ -281,7 +281,7 @@ def shingle_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     odd_apart = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("one_parity")[i])) for i in range(PARITY_WORDS))
     others = first.join(one, ["a", "gram"]).where(close & enough & alike & (odd_apart <= most))
     others = others.select(F.least("b", "one_b").alias("a"), F.greatest("b", "one_b").alias("b")).distinct()
-    more = _compare(settled(others, "shingle-more-pairs"), stored, percent)
+    more = _compare(settled(others, "shingle-more-pairs"), stored, percent, parts)
 
     links = compared.where("linked").select("a", "b").unionByName(more.where("linked").select("a", "b"))
     groups = least_reachable(links)

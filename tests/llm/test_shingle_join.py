@@ -25,8 +25,8 @@ def plain_groups(rows, words, percent):
     return {i: (len(sets[i]), group[i]) for i in sets}
 
 
-@pytest.mark.parametrize(("words", "percent"), [(3, 90), (5, 80)])
-def test_groups_of_edited_copies(spark, words, percent):
+@pytest.mark.parametrize(("words", "percent", "parts"), [(3, 90, 4), (5, 80, 1)])
+def test_groups_of_edited_copies(spark, words, percent, parts):
     random = np.random.default_rng(percent)
     rows = []
     for family in range(4):  # made-up texts, copied with a few words replaced
@@ -36,7 +36,7 @@ def test_groups_of_edited_copies(spark, words, percent):
             for place in random.integers(0, len(copy), random.integers(0, 7)):
                 copy[place] = f"x{random.integers(0, 9999)}"
             rows.append((len(rows), " ".join(copy[random.integers(0, 3) :])))
-    got = shingle_groups(spark.createDataFrame(rows, "doc_id long, text string"), words, percent).collect()
+    got = shingle_groups(spark.createDataFrame(rows, "doc_id long, text string"), words, percent, parts).collect()
     assert {r[0]: (r[1], r[2]) for r in got} == plain_groups(rows, words, percent)
 
 
