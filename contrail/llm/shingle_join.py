@@ -28,6 +28,8 @@ from contrail.llm.tables import documents, settled
 
 #: Sizes in one class differ by less than the threshold to this power.
 CLASS_WIDTH = 4
+#: How often fragments are halved for sets that fill too few, before single n-grams are taken.
+HALVINGS = 4
 #: Ids or pairs of ids up to this number (some 30 MB) go to the sets; beyond, both sides are shuffled.
 BROADCAST_ROWS = 1_000_000
 PARITY_WORDS = 8
@@ -80,17 +82,30 @@ def most_different(size: float, other: float, percent: int) -> int:
 
 
 def fragment_marks(grams: np.ndarray, percent: int) -> np.ndarray:
-    """A hash for each filled fragment of a set; linked sets have one in common."""
+    """Hashes of the filled fragments of a set; linked sets have one in common.
+
+    Fragments that are empty in both sets show nothing. So a set that fills no more fragments than a
+    linked one may differ in n-grams is also cut into fragments half as wide, until it fills enough
+    or has been cut into single n-grams. Of two linked sets, the first to fill enough has a fragment
+    that the other has too, and both are marked up to that width.
+    """
     width, marks = CLASS_WIDTH * log(100 / percent), []
     own = int(log(len(grams)) / width + 1e-9)
-    reach = int(log(len(grams) * 100 / percent) / width + 1e-9)  # class of the largest linked set
+    largest_linked = len(grams) * 100 / percent
+    reach = int(log(largest_linked) / width + 1e-9)  # class of the largest linked set
     for size_class in range(own, reach + 1):
         largest = np.exp((size_class + 1) * width)
         fragments = most_different(largest, largest, percent) + 1
-        fragment = (grams >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)
-        first = np.flatnonzero(np.concatenate(([True], fragment[1:] != fragment[:-1])))
-        content = np.add.reduceat(_mixed(grams), first)
-        marks.append(_mixed(content + fragment[first] * _BASE + np.uint64(size_class)))
+        differing = most_different(len(grams), min(largest, largest_linked), percent)
+        for halvings in range(HALVINGS + 1):
+            fragment = (grams >> np.uint64(32)) * np.uint64(fragments << halvings) >> np.uint64(32)
+            first = np.flatnonzero(np.concatenate(([True], fragment[1:] != fragment[:-1])))
+            content = np.add.reduceat(_mixed(grams), first)
+            marks.append(_mixed(content + fragment[first] * _BASE + np.uint64(size_class + (halvings << 32))))
+            if len(first) > differing:
+                break
+        else:
+            marks.append(_mixed(_mixed(grams) + np.uint64(size_class + (halvings + 1 << 32))))
     return np.concatenate(marks).view(np.int64)
 
 

@@ -5,7 +5,7 @@ import re
 import numpy as np
 import pytest
 
-from contrail.llm.shingle_join import shingle_groups
+from contrail.llm.shingle_join import fragment_marks, shingle_groups, shingles
 
 
 def plain_groups(rows, words, percent):
@@ -40,6 +40,30 @@ def test_groups_of_edited_copies(spark, words, percent, parts):
     assert {r[0]: (r[1], r[2]) for r in got} == plain_groups(rows, words, percent)
 
 
+@pytest.mark.parametrize(("words", "percent"), [(5, 80), (3, 90), (2, 50), (1, 40)])
+def test_linked_short_texts_share_a_mark(words, percent):
+    random, linked = np.random.default_rng(words), 0
+    for _ in range(6000):  # made-up texts of 8 to 20 words and edited copies
+        base = [f"w{i}" for i in random.integers(0, 9999, random.integers(8, 21))]
+        copy = [*base, *(f"x{i}" for i in random.integers(0, 9999, random.integers(0, 4)))]
+        if random.random() < 0.3:
+            copy[random.integers(0, len(copy))] = "y"
+        one, two = (shingles(" ".join(text), words) for text in (base, copy))
+        if 100 * len(np.intersect1d(one, two)) >= percent * len(np.union1d(one, two)):
+            linked += 1
+            assert np.intersect1d(fragment_marks(one, percent), fragment_marks(two, percent)).size
+    assert linked > 1000
+
+
+def test_groups_of_short_texts(spark):
+    random, rows = np.random.default_rng(8), []
+    for _ in range(150):  # made-up texts of 8 words, each with a copy that has one word more
+        text = " ".join(f"w{i}" for i in random.integers(0, 9999, 8))
+        rows += [(len(rows), text), (len(rows) + 1, f"{text} more")]
+    got = shingle_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r[0]: r[2] for r in got} == {i: i - i % 2 for i in range(300)}
+
+
 def test_odd_rows(spark, odd_documents, no_documents):
     got = shingle_groups(odd_documents).collect()
     assert len(got) == odd_documents.count()
