@@ -248,16 +248,46 @@ def _hub_pairs(marks: DataFrame) -> DataFrame:
     return shared.join(hubs, "mark").select("a", F.col("doc_id").alias("b")).where("a <> b").distinct()
 
 
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """Add `own_id`, which tells different texts apart: `doc_id`, or a hash if several rows have that id."""
+    ids = docs.select(F.col("doc_id").cast("long").alias("reused")).where("reused IS NOT NULL")
+    reused = settled(ids.groupBy("reused").agg(F.count("*").alias("n")).where("n > 1").select("reused"), "reused-ids")
+    own = F.col("doc_id").cast("long")
+    if reused.isEmpty():
+        return docs.withColumn("own_id", own)
+    of_text = F.when(F.col("reused").isNotNull(), F.xxhash64("doc_id", "text")).otherwise(own)
+    return docs.join(_sent_if_small(reused), own == F.col("reused"), "left").withColumn("own_id", of_text).drop("reused")
+
+
 def shingle_groups(docs: DataFrame, words: int = 5, percent: int = 80, parts: int = 4) -> DataFrame:
     """`doc_id, n_shingles, component_id`: each document's group of directly or indirectly linked ones.
 
     Two documents are linked if the intersection of their n-gram sets is at least `percent` % of the
-    union. A group is named by its least `doc_id`. A text without words has an empty set and is
-    linked with nothing. Rows without an id have no group. Repeated rows are kept.
+    union. A group is named by its least `doc_id`; groups have one name if different texts share that
+    id. A text without words has an empty set and is linked with nothing. Rows without an id have no
+    group. Repeated rows are kept.
 
     Overlaps are counted separately in `parts` (1, 2, 4 or 8) parts of the n-gram order. More parts
     spread long texts over more tasks, but shuffle more; the groups are the same.
     """
+    told_apart = with_own_ids(docs)
+    groups = _groups_by_own_id(told_apart.select(F.col("own_id").alias("doc_id"), "text"), words, percent, parts)
+    hashed = told_apart.where("own_id <> doc_id").select("own_id", F.col("doc_id").cast("long").alias("given_id"))
+    hashed = settled(hashed.distinct(), "hashed-ids")
+    if hashed.isEmpty():
+        return groups
+    given = groups.join(_sent_if_small(hashed), F.col("doc_id") == F.col("own_id"), "left").select(
+        F.coalesce("given_id", "doc_id").alias("doc_id"), "n_shingles", "component_id"
+    )
+    given = settled(given, "given-ids")
+    names = given.groupBy("component_id").agg(F.min("doc_id").alias("name")).where("name <> component_id")
+    return given.join(_sent_if_small(settled(names, "group-names")), "component_id", "left").select(
+        "doc_id", "n_shingles", F.coalesce("name", "component_id").alias("component_id")
+    )
+
+
+def _groups_by_own_id(docs: DataFrame, words: int, percent: int, parts: int) -> DataFrame:
+    """As `shingle_groups`, for documents whose ids have one text each."""
 
     def marked(grams: np.ndarray):
         return len(grams), md5(grams.tobytes()).digest(), fragment_marks(grams, percent) if len(grams) else []

@@ -64,6 +64,19 @@ def test_groups_of_short_texts(spark):
     assert {r[0]: r[2] for r in got} == {i: i - i % 2 for i in range(300)}
 
 
+def test_reused_ids(spark):
+    from corpus_pipeline import without_near_copies  # needs a running session
+
+    # Made-up texts: unlike ones, exact copies and near copies under the same ids.
+    one, two, three = (" ".join(f"{sign}{i}" for i in range(60)) for sign in "abc")
+    rows = [(5, one), (5, two), (5, two), (7, f"{one} more"), (8, f"{two} more"), (9, three), (9, f"{three} more"), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r[0], r[2]) for r in shingle_groups(docs).collect() if r[0] is not None)
+    assert got == [(5, 5), (5, 5), (5, 5), (7, 5), (8, 5), (9, 9), (9, 9)]
+    kept = without_near_copies(spark, docs, "").collect()
+    assert sorted(r["text"][0] for r in kept if r["doc_id"] is not None) == ["a", "b", "c"] and len(kept) == 4
+
+
 def test_odd_rows(spark, odd_documents, no_documents):
     got = shingle_groups(odd_documents).collect()
     assert len(got) == odd_documents.count()
