@@ -131,10 +131,12 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20)
     """`query_id, rank, vec_id, score`: the `count` largest inner products of each query.
 
     Both tables have `vec_id` and `embedding`, of one length. Rows with the query's own id are no
-    candidates. Where a block has fewer than `count` codes within the radius, the query is compared
+    candidates. If queries repeat an id, the one with the least embedding is asked. Every row of
+    `vectors` is a candidate, so an id repeated there can take several ranks. Where a block has fewer than `count` codes within the radius, the query is compared
     with the whole block, so a query gets fewer neighbours only if there are no more.
     """
-    vectors, queries = settled(usable(vectors), "vectors"), usable(queries)
+    vectors = settled(usable(vectors), "vectors")
+    queries = usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     squares = F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x)
     size = vectors.agg(F.count("*").alias("rows"), F.sqrt(F.max(squares)).alias("length")).first()
     if not size["rows"]:

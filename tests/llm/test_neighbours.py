@@ -37,3 +37,11 @@ def test_recall(spark, scaled):
     assert got["query_id"].nunique() == 150
     assert hits / 3000 >= 0.9
     assert nearest_neighbours(table.limit(0), table).count() == 0
+
+
+def test_repeated_queries_are_asked_once(spark):
+    vectors = np.random.default_rng(6).normal(size=(300, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    asked = table.where("vec_id < 5")
+    got = nearest_neighbours(table, asked.unionByName(asked)).toPandas()
+    assert len(got) == 100 and not got.duplicated(["query_id", "vec_id"]).any()
