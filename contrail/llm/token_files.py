@@ -1,6 +1,6 @@
 """Token ids of a corpus in compact binary files.
 
-A file holds documents in ascending order of their id, as one run of token ids cut into blocks of
+A file holds documents in ascending order of their id, those without one first, as one run of token ids cut into blocks of
 a fixed number of tokens. Blocks are coded with a range asymmetric numeral system on one frequency
 table for the file. Within a block many coders take turns, token by token, so that coding works on
 whole vectors. Every block starts from coder states of its own, stored with it, and has a checksum;
@@ -8,6 +8,7 @@ any block can be decoded, and checked, without the others.
 
 Layout, little-endian: 4 bytes `CTK1`, 4 bytes length of the header, the header (JSON, compressed),
 compressed columns (documents' ids, their token counts, the table's tokens and frequencies), blocks.
+The header says how many documents, the first ones, have no id; their places in the id column hold 0.
 """
 
 from __future__ import annotations
@@ -98,7 +99,8 @@ def decode_block(data: bytes, count: int, table: FrequencyTable) -> np.ndarray:
     return rows.ravel()[:count]
 
 
-def file_bytes(doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> bytes:
+def file_bytes(doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray, without_id: int = 0) -> bytes:
+    """A file of documents, of which the first `without_id` have no id."""
     table = FrequencyTable.of(ids)
     place_of = np.zeros(int(table.tokens.max(initial=0)) + 1, np.int64)
     place_of[table.tokens] = np.arange(len(table.tokens))
@@ -106,14 +108,14 @@ def file_bytes(doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> byt
     blocks = [encode_block(symbols[i : i + BLOCK_TOKENS], table) for i in range(0, len(ids), BLOCK_TOKENS)]
     columns = [compress(c.tobytes()) for c in (doc_ids.astype("<i8"), lengths.astype("<i8"), table.tokens, table.frequencies)]
     header = compress(json.dumps({
-        "tokens": len(ids), "bits": table.bits, "block_tokens": BLOCK_TOKENS, "columns": [len(c) for c in columns],
+        "tokens": len(ids), "bits": table.bits, "block_tokens": BLOCK_TOKENS, "without_id": without_id, "columns": [len(c) for c in columns],
         "blocks": [len(b) for b in blocks], "checksums": [crc32(b) for b in blocks],
     }).encode())
     return b"".join([MAGIC, len(header).to_bytes(4, "little"), header, *columns, *blocks])
 
 
-def read_file(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ids of a file's documents, their token counts, and all token ids in a row."""
+def read_file(data: bytes) -> tuple[np.ma.MaskedArray, np.ndarray, np.ndarray]:
+    """Ids of a file's documents (masked where there is none), their token counts, and all token ids in a row."""
     if data[:4] != MAGIC:
         raise ValueError("not a token file")
     at = 8 + int.from_bytes(data[4:8], "little")
@@ -134,7 +136,8 @@ def read_file(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         count = min(left, header["block_tokens"])
         ids.append(table.tokens[decode_block(block, count, table)])
         left -= count
-    return doc_ids, lengths, np.concatenate(ids)
+    missing = np.arange(len(doc_ids)) < header.get("without_id", 0)
+    return np.ma.MaskedArray(doc_ids, missing), lengths, np.concatenate(ids)
 
 
 def _storage(uri: str) -> tuple[FileSystem, str]:
@@ -148,8 +151,8 @@ WRITTEN = "path string, part int, number int, tokens long"
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str) -> DataFrame:
     """Write `docs` in ascending order of `doc_id`; returns the list of files, in their order.
 
-    Each document is followed by the end id; null texts are empty, and rows without an id are left
-    out, as the order has no place for them. A task that runs twice leaves a file that isn't listed.
+    Each document is followed by the end id; null texts are empty. Rows without an id come first, by
+    a hash of their text. A task that runs twice leaves a file that isn't listed.
     """
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -158,34 +161,38 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str) -> Data
         storage.create_dir(root, recursive=True)
         doc_ids: list[int] = []
         ids: list[np.ndarray] = []
-        number = held = 0
+        number = held = without_id = 0
 
         def file() -> pd.DataFrame:
             name = f"part-{task.partitionId():05d}-{number:04d}-{task.taskAttemptId()}.ctk"
             lengths = np.array([len(i) for i in ids])
             with storage.open_output_stream(f"{root}/{name}") as out:
-                out.write(file_bytes(np.array(doc_ids), lengths, np.concatenate(ids)))
+                out.write(file_bytes(np.array(doc_ids), lengths, np.concatenate(ids), without_id))
             return pd.DataFrame([(f"{folder}/{name}", task.partitionId(), number, held)], columns=["path", "part", "number", "tokens"])
 
         for batch in batches:
             for first in range(0, len(batch), TEXTS_AT_ONCE):
                 part = batch.iloc[first : first + TEXTS_AT_ONCE]
-                for doc_id, found in zip(part["doc_id"], tokenizer(tokenizer_file).encode(part["text"].tolist())):
+                encoded = tokenizer(tokenizer_file).encode(part["text"].tolist())
+                for doc_id, unnamed, found in zip(part["doc_id"], part["unnamed"], encoded):
                     doc_ids.append(doc_id)
+                    without_id += int(unnamed)
                     ids.append(np.append(found, np.uint32(END_ID)))
                     held += len(ids[-1])
                     if held >= FILE_TOKENS:
                         yield file()
-                        doc_ids, ids, held, number = [], [], 0, number + 1
+                        doc_ids, ids, held, without_id, number = [], [], 0, 0, number + 1
         if ids:
             yield file()
 
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = (
         docs.select(F.col("doc_id").cast("long"), "text")
-        .where("doc_id IS NOT NULL")
-        .repartitionByRange(parts, "doc_id")
-        .sortWithinPartitions("doc_id")
+        .withColumn("tie", F.when(F.col("doc_id").isNull(), F.xxhash64("text")))
+        .repartitionByRange(parts, "doc_id", "tie")
+        .sortWithinPartitions("doc_id", "tie")
+        # Ids stay whole numbers in pandas only if none is null.
+        .select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.col("doc_id").isNull().alias("unnamed"), "text")
     )
     return settled(ordered.mapInPandas(write, WRITTEN), "token-file-list")
 
@@ -204,7 +211,8 @@ def read_documents(files: DataFrame) -> DataFrame:
                     doc_ids, lengths, ids = read_file(source.read())
                 ends = np.cumsum(lengths)
                 sums = [crc32(ids[end - n : end]) for end, n in zip(ends, lengths)]
-                yield pd.DataFrame({"doc_id": doc_ids, "start": before + ends - lengths, "n_tokens": lengths, "ids_crc32": sums})
+                given = pd.arrays.IntegerArray(doc_ids.data.astype(np.int64), np.ma.getmaskarray(doc_ids))
+                yield pd.DataFrame({"doc_id": given, "start": before + ends - lengths, "n_tokens": lengths, "ids_crc32": sums})
 
     # One row a file: the running sum over them is small whatever the corpus holds.
     order = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)

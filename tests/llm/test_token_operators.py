@@ -103,8 +103,9 @@ def test_files_hold_documents_in_order(spark, odd_documents, no_documents):
     folder = f"{new_run_folder(spark, 'test-token-files')}/files"
     files = token_files.write_token_files(odd_documents, default_file(FILES[1]), folder)
     got = sorted(token_files.read_documents(files).collect(), key=lambda r: r["start"])
-    rows = odd_documents.where("doc_id IS NOT NULL").collect()
-    assert [r["doc_id"] for r in got] == sorted(r["doc_id"] for r in rows)
+    rows = odd_documents.collect()
+    assert any(r["doc_id"] is None for r in rows)
+    assert [r["doc_id"] for r in got] == sorted((r["doc_id"] for r in rows), key=lambda i: (i is not None, i or 0))
     texts, start = {r["doc_id"]: r["text"] for r in rows}, 0
     for r in got:
         ids = np.array([*plain_ids(FILES[1], texts[r["doc_id"]]), 2], "<u4")
