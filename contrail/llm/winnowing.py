@@ -1,9 +1,11 @@
 """Document fingerprints by winnowing.
 
-A text is cut into words, and words longer than eight characters into pieces of eight. Every run
-of `GRAM` pieces is hashed. Of every `WINDOW` neighbouring hashes the smallest is kept, the
+A text is cut into words, and runs of more than `WORD_CHARS` characters without white space into
+single characters, so that pieces don't depend on where in a run a passage begins. Every run of
+`GRAM` pieces is hashed. Of every `WINDOW` neighbouring hashes the smallest is kept, the
 rightmost of equal ones, with its position. Two texts that share a run of at least
-`GRAM + WINDOW - 1` pieces therefore share a kept hash.
+`GRAM + WINDOW - 1` pieces therefore share a kept hash. Where a shared passage begins or ends within
+a run, up to `WORD_CHARS` characters there may be cut otherwise and not count.
 
 All steps are array expressions on one row, so a text is never spread over rows or shuffled for
 them. A hash and its position are packed in one long (hash in front, position counted backwards),
@@ -18,9 +20,12 @@ from contrail.llm.tables import documents
 
 GRAM = 4
 WINDOW = 8
+WORD_CHARS = 16
 POSITION_BITS = 30
 ROWS_PER_STRETCH = 2000
 
+PIECE = rf"(?<!\S)\S{{1,{WORD_CHARS}}}(?!\S)|\S"
+
 _LAST_POSITION = (1 << POSITION_BITS) - 1
 
 
@@ -41,7 +46,7 @@ def with_winnowed(df: DataFrame, text: str, name: str) -> DataFrame:
     Null and empty texts, and texts of white space only, have none. A text of fewer than `GRAM`
     pieces, or fewer than `WINDOW` hashes, still keeps one hash.
     """
-    pieces = F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(r"\S{1,8}"), 0)
+    pieces = F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(PIECE), 0)
     step = f"_{name}"
     df = df.withColumn(step, F.transform(pieces, lambda piece: F.xxhash64(piece)))
     for distance in (1, 2):  # runs of two, then of four

@@ -46,6 +46,15 @@ def test_fingerprints(spark, odd_documents, no_documents):
     assert winnowing.edit_sensitivity(no_documents).count() == 0
 
 
+def test_passages_without_spaces_share_a_hash(spark):
+    random = np.random.default_rng(9)
+    # Made-up runs of Chinese characters: a passage of 30 after 20 to 35 others.
+    signs = ["".join(map(chr, random.integers(0x4E00, 0x9000, n))) for n in (30, *range(20, 36))]
+    texts = spark.createDataFrame([(before + signs[0],) for before in signs[1:]], "text string")
+    kept = [{k["hash"] for k in r["kept"]} for r in winnowing.with_winnowed(texts, "text", "kept").collect()]
+    assert all(one & two for one in kept for two in kept)
+
+
 def test_languages(spark, odd_documents, no_documents):
     profiles = language_id.learn_profiles(odd_documents)
     found = {r["doc_id"]: r for r in language_id.identify_language(odd_documents, profiles).collect()}
