@@ -37,8 +37,15 @@ def _matches(pattern: str) -> Column:
     return F.regexp_count("_text", F.lit(pattern))
 
 
+#: Names of the statistics, in the order in which models see them.
+STATISTICS = [
+    "chars", "words", "chars_per_word", "words_per_line", "distinct_words", "distinct_lines", "capitals", "digits", "signs",
+    "lone_signs",
+]
+
+
 def _statistics() -> dict[str, Column]:
-    """Statistics of `_text`, its `_words` and its `_lines`."""
+    """`STATISTICS` of `_text`, its `_words` and its `_lines`."""
     chars, words, lines = F.char_length("_text"), F.size("_words"), F.size("_lines")
     return {
         "chars": chars.cast("double"),
@@ -54,9 +61,6 @@ def _statistics() -> dict[str, Column]:
     }
 
 
-STATISTICS = list(_statistics())
-
-
 def with_statistics(docs: DataFrame) -> DataFrame:
     """Add a struct `text_stats` of the text's statistics; a null text counts as an empty one.
 
@@ -71,7 +75,8 @@ def with_statistics(docs: DataFrame) -> DataFrame:
             "_lines": F.array_remove(F.split(text, r"\n+"), ""),
         }
     )
-    stats = F.struct(*[c.alias(name) for name, c in _statistics().items()])
+    found = _statistics()
+    stats = F.struct(*[found[name].alias(name) for name in STATISTICS])
     kept = [F.col(f"`{c}`") for c in docs.columns if c != "text_stats"]
     return split.select(*kept, F.inline(F.array(F.struct(stats.alias("text_stats")))))
 
