@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from contrail.functions.columns import day_of_week_sun0, distance_bucket
 from contrail.operators import metrics
 from contrail.operators.joins import bounded_broadcast
+from contrail.operators.kept_tables import KeptTables
 from contrail.operators.storage import Warehouse
 from contrail.plans import features as fe
 from contrail.session import checkpoint_root
@@ -181,23 +182,19 @@ class ModelStore:
 
     def __init__(self, warehouse: Warehouse):
         self.wh = warehouse
+        self.kept = KeptTables(warehouse.spark, warehouse.path("registry"))
 
     def update_registry(self, rows: list[tuple]) -> DataFrame:
-        """Replace one model's rows and keep the others (written to a new version, then swapped)."""
-        spark = self.wh.spark
-        new = spark.createDataFrame(rows, METRIC_SCHEMA)
-        models = {r[0] for r in rows}
-        current = self.wh.read_or_none("registry/metrics")
-        if current is not None:
-            kept = current.where(~F.col("model").isin(list(models)))
-            new = kept.unionByName(new)
-        # Materialize into a fresh folder before replacing the table that is being read.
-        staged = self.wh.write(new, f"registry/_next_{abs(hash(tuple(sorted(models))))}")
-        out = self.wh.write(staged, "registry/metrics")
-        return out
+        """Replace one model's rows and keep the others."""
+        new = self.wh.spark.createDataFrame(rows, METRIC_SCHEMA)
+        with self.kept.change() as change:
+            current = change.read("metrics")
+            if current is not None:
+                new = current.where(~F.col("model").isin([r[0] for r in rows])).unionByName(new)
+            return change.replace(new.coalesce(1), "metrics")
 
     def registry(self) -> DataFrame | None:
-        return self.wh.read_or_none("registry/metrics")
+        return self.kept.read("metrics")
 
 
 def fingerprint(source_dir: str) -> str:

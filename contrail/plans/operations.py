@@ -304,7 +304,7 @@ def _batch_attempt(spark: SparkSession, layers: FeatureLayers, enforce: bool) ->
     layers.materialize("fact_flight_delays")
     for name in ("operational_kpis", "route_performance", "delay_trends", "cancellations"):
         layers.materialize(name)
-    layers.__dict__["daily_ops_summary"] = wh.read(FactMaintainer.SUMMARY)
+    layers.__dict__["daily_ops_summary"] = maintainer.summary()
     layers.__dict__["flight_features"] = wh.write(
         flight_features(layers.fact_flights, layers.dim_date, layers.dim_airline), "flight_features")
     assertions = wh.write(model_assertions({

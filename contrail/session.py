@@ -57,3 +57,9 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint root for one run's tables; the first write creates it."""
     root = checkpoint_root(spark)
     return f"{root}/contrail/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def lasting_folder(spark: SparkSession, purpose: str) -> str:
+    """Where a job keeps tables from run to run: below the setting `spark.contrail.warehouse`, else a fresh folder."""
+    root = spark.conf.get("spark.contrail.warehouse", None)
+    return f"{root.rstrip('/')}/{purpose}" if root else new_run_folder(spark, purpose)
