@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from contrail.llm.tables import documents, settled
+from contrail.llm.tables import discard, documents, settled
 
 #: Sizes in one class differ by less than the threshold to this power.
 CLASS_WIDTH = 4
@@ -33,6 +33,10 @@ HALVINGS = 4
 #: Ids or pairs of ids up to this number (some 30 MB) go to the sets; beyond, both sides are shuffled.
 BROADCAST_ROWS = 1_000_000
 PARITY_WORDS = 8
+#: Bits of a mark by which it is looked up among repeated ones; they take 32 MB, cut into as many pieces as tasks may fill.
+PLACE_BITS, PLACE_PIECES = 28, 64
+#: Bytes of each hash that sets are stored with. Two n-grams of a pair of usual length share them once in millions of pairs.
+STORED_BYTES = 5
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BASE = np.uint64(0xD6E8FEB86659FD93)
@@ -146,9 +150,17 @@ COUNTED_SCHEMA = (
 
 
 def order_parts(grams: np.ndarray, parts: int) -> list[bytes]:
-    """A sorted set cut at the borders between the parts of the global order."""
+    """A sorted set cut at the borders between the parts of the global order, in short form."""
     borders = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
-    return [part.tobytes() for part in np.split(grams, np.searchsorted(grams, borders))]
+    upper = grams.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :STORED_BYTES]
+    return [part.tobytes() for part in np.split(upper, np.searchsorted(grams, borders))]
+
+
+def _restored(part: bytes) -> np.ndarray:
+    """The hashes of a stored part, their lowest bytes zero."""
+    whole = np.zeros((len(part) // STORED_BYTES, 8), np.uint8)
+    whole[:, :STORED_BYTES] = np.frombuffer(part, np.uint8).reshape(-1, STORED_BYTES)
+    return whole.view(">u8").ravel().astype(np.uint64)
 
 
 def _without(grams: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -174,7 +186,7 @@ def _part_overlaps(pairs: DataFrame, sets: DataFrame, percent: int, parts: int)
         for batch in batches:
             rows = []
             for a, b, part, size, x, y in zip(*(column.to_pylist() for column in batch.columns)):
-                one, two = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+                one, two = _restored(x), _restored(y)
                 lacked, lacking = _without(two, one), _without(one, two)
                 wanted = most_different(size, size * 100 / percent, percent) + 1
                 own = slice(part * PARITY_WORDS // parts, (part + 1) * PARITY_WORDS // parts)
@@ -235,6 +247,61 @@ def least_reachable(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _places(marks: np.ndarray) -> np.ndarray:
+    return (marks.view(np.uint64) >> np.uint64(64 - PLACE_BITS)).astype(np.uint32)
+
+
+def repeated_places(sets: DataFrame) -> np.ndarray:
+    """A bit for each place, set if at least two marks fall there.
+
+    However many marks there are, this has one size. The more there are, the more places are filled by chance.
+    """
+    inside = PLACE_BITS - (PLACE_PIECES - 1).bit_length()
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, counts = np.unique(_places(batch["marks"].flatten().to_numpy()), return_counts=True)
+            found = np.repeat(found, np.minimum(counts, 2))
+            pieces = np.split(found, np.searchsorted(found, np.arange(1, PLACE_PIECES) << inside))
+            filled = [(number, piece.tobytes()) for number, piece in enumerate(pieces) if len(piece)]
+            if filled:
+                numbers, packed = zip(*filled)
+                yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), pa.array(packed, pa.binary())], names=["piece", "places"])
+
+    def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        times = {}
+        for batch in batches:
+            for number, packed in zip(batch["piece"].to_pylist(), batch["places"]):
+                own = times.setdefault(number, np.zeros(1 << inside, np.uint8))
+                found, counts = np.unique(np.frombuffer(packed.as_py(), np.uint32) & np.uint32((1 << inside) - 1), return_counts=True)
+                own[found] = np.minimum(own[found] + counts, 2)
+        if times:
+            bits = [np.packbits(own == 2).tobytes() for own in times.values()]
+            yield pa.RecordBatch.from_arrays([pa.array(list(times), pa.int32()), pa.array(bits, pa.binary())], names=["piece", "bits"])
+
+    packed = sets.select("marks").where("marks IS NOT NULL").mapInArrow(pack, "piece int, places binary")
+    whole = np.zeros(1 << PLACE_BITS - 3, np.uint8)
+    for row in packed.repartition("piece").mapInArrow(repeats, "piece int, bits binary").toLocalIterator():
+        size = 1 << inside - 3
+        whole[row["piece"] * size : (row["piece"] + 1) * size] = np.frombuffer(row["bits"], np.uint8)
+    return whole
+
+
+def repeated_marks(sets: DataFrame) -> DataFrame:
+    """`doc_id, mark` without most of the marks that only one document has; they are dropped before any shuffle."""
+    sent = sets.sparkSession.sparkContext.broadcast(repeated_places(sets))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            marks = batch["marks"].flatten().to_numpy()
+            places = _places(marks)
+            kept = (sent.value[places >> np.uint32(3)] << (places & np.uint32(7)) & 128).astype(bool)
+            owners = np.repeat(batch["doc_id"].to_numpy(), batch["marks"].value_lengths().to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array(owners[kept]), pa.array(marks[kept])], names=["doc_id", "mark"])
+
+    return sets.select("doc_id", "marks").mapInArrow(keep, "doc_id long, mark long")
+
+
 def _hub_pairs(marks: DataFrame) -> DataFrame:
     """Pairs (a, b) of each document b with the hub a of every group that has a mark in common.
 
@@ -292,12 +359,15 @@ def _groups_by_own_id(docs: DataFrame, words: int, percent: int, parts: int) ->
     def marked(grams: np.ndarray):
         return len(grams), md5(grams.tobytes()).digest(), fragment_marks(grams, percent) if len(grams) else []
 
-    sets = settled(_sets(docs, words, MARKED, marked), "shingle-marks")
+    with_marks = settled(_sets(docs, words, MARKED, marked), "shingle-marks")
+    sets = settled(with_marks.drop("marks"), "shingle-digests")
     full = sets.where("doc_id IS NOT NULL AND n_shingles > 0")
     classes = settled(full.groupBy("digest").agg(F.min("doc_id").alias("first_id")), "shingle-classes")
-    heads = full.join(_sent_if_small(classes.select(F.col("first_id").alias("doc_id"))), "doc_id", "left_semi")
-    marks = heads.select("doc_id", F.explode("marks").alias("mark"))
-    near_hub = settled(_hub_pairs(marks.repartition("mark")), "shingle-pairs")
+    heads = with_marks.where("doc_id IS NOT NULL AND n_shingles > 0").join(
+        _sent_if_small(classes.select(F.col("first_id").alias("doc_id"))), "doc_id", "left_semi"
+    )
+    near_hub = settled(_hub_pairs(repeated_marks(heads).repartition("mark")), "shingle-pairs")
+    discard(with_marks)
 
     involved = near_hub.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     # Only texts of repeated ids are shuffled, to keep one of each.
@@ -329,6 +399,9 @@ def _groups_by_own_id(docs: DataFrame, words: int, percent: int, parts: int) ->
     more = _compare(settled(others, "shingle-more-pairs"), stored, percent, parts)
 
     links = compared.where("linked").select("a", "b").unionByName(more.where("linked").select("a", "b"))
+    links = settled(links, "shingle-links")
+    for table in (stored, compared, shared):
+        discard(table)
     groups = least_reachable(links)
     named = classes.join(groups, classes.first_id == groups.id, "left").select(
         "digest", F.coalesce("component", "first_id").alias("component_id")

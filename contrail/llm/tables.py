@@ -11,6 +11,10 @@ def documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/documents.parquet")
 
 
+#: Folders that this process has written, and may therefore remove.
+_written: set[str] = set()
+
+
 def settled(df: DataFrame, purpose: str) -> DataFrame:
     """`df` written to the shared checkpoint folder and read back.
 
@@ -20,4 +24,14 @@ def settled(df: DataFrame, purpose: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{new_run_folder(spark, purpose)}/rows"
     df.write.option("compression", "zstd").parquet(path)
+    _written.add(path.rpartition("/contrail/")[2])
     return spark.read.schema(df.schema).parquet(path)
+
+
+def discard(table: DataFrame) -> None:
+    """Remove the files of a table from `settled` that nothing will read again."""
+    hadoop = table.sparkSession.sparkContext._jvm.org.apache.hadoop.fs
+    for path in {file.rpartition("/")[0] for file in table.inputFiles()}:
+        if path.rpartition("/contrail/")[2] in _written:
+            folder = hadoop.Path(path)
+            folder.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
