@@ -17,6 +17,7 @@ Copies and near copies come in large groups, and no step writes out a group's pa
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import md5
 from math import log
 
@@ -24,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from contrail.llm.tables import discard, documents, settled
+from contrail.llm.tables import discard, documents, free_shuffles, settled
 
 #: Sizes in one class differ by less than the threshold to this power.
 CLASS_WIDTH = 4
@@ -33,6 +34,7 @@ HALVINGS = 4
 #: Ids or pairs of ids up to this number (some 30 MB) go to the sets; beyond, both sides are shuffled.
 BROADCAST_ROWS = 1_000_000
 PARITY_WORDS = 8
+COMPARING_ROUNDS = 3
 #: Bits of a mark by which it is looked up among repeated ones; they take 32 MB, cut into as many pieces as tasks may fill.
 PLACE_BITS, PLACE_PIECES = 28, 64
 #: Bytes of each hash that sets are stored with. Two n-grams of a pair of usual length share them once in millions of pairs.
@@ -225,6 +227,16 @@ def _compare(pairs: DataFrame, sets: DataFrame, percent: int, parts: int) -> Dat
     )
 
 
+def _compared_in_rounds(pairs: DataFrame, sets: DataFrame, percent: int, parts: int) -> DataFrame:
+    """As `_compare`, a share of the pairs at a time, so that only one share's sets lie in shuffle files at once."""
+    done = []
+    for number in range(COMPARING_ROUNDS):
+        own = pairs.where(F.pmod(F.xxhash64("a", "b"), F.lit(COMPARING_ROUNDS)) == number)
+        done.append(settled(_compare(own, sets, percent, parts), "shingle-compared"))
+        free_shuffles(pairs.sparkSession)
+    return reduce(DataFrame.unionByName, done)
+
+
 def least_reachable(links: DataFrame) -> DataFrame:
     """`id, component` for every id in `links` (`a, b`): the least id that links lead to.
 
@@ -376,13 +388,15 @@ def _groups_by_own_id(docs: DataFrame, words: int, percent: int, parts: int) ->
     texts = docs.select("doc_id", "text").join(_sent_if_small(involved), "doc_id")
     texts = texts.where("n = 1").unionByName(texts.where("n > 1").dropDuplicates(["doc_id"]))
     stored = settled(_sets(texts, words, STORED, lambda grams: (len(grams), order_parts(grams, parts))), "shingle-sets")
-    compared = settled(_compare(near_hub, stored, percent, parts), "shingle-compared")
+    free_shuffles(docs.sparkSession)
+    compared = _compared_in_rounds(near_hub, stored, percent, parts)
 
     # First only what finds n-grams that occur twice around a hub; few do, and get the rest.
     placed = compared.select("a", "b", F.posexplode("apart").alias("place", "gram"))
     placed = placed.select("a", "b", "place", F.xxhash64("a", "gram").alias("gram")).repartition("gram")
     repeated = placed.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
     shared = settled(placed.join(repeated, "gram"), "shared-differences")
+    free_shuffles(docs.sparkSession)
     first = shared.join(compared.drop("apart"), ["a", "b"])
     one = first.where("NOT linked").select(
         "a", "gram", *[F.col(c).alias(f"one_{c}") for c in ("b", "size", "differing", "place", "parity")]

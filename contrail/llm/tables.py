@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail.session import new_run_folder
@@ -35,3 +37,12 @@ def discard(table: DataFrame) -> None:
         if path.rpartition("/contrail/")[2] in _written:
             folder = hadoop.Path(path)
             folder.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark remove the files of shuffles that nothing refers to any more.
+
+    It does so once the driver's garbage collector has run, which otherwise may take longer than the job.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
