@@ -181,8 +181,8 @@ def _shortened(grams: np.ndarray) -> np.ndarray:
     return (grams >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
-def _part_overlaps(pairs: DataFrame, sets: DataFrame, percent: int, parts: int) -> DataFrame:
-    """What sets `a` and `b` share, and the first n-grams between them, in each part of the order."""
+def _part_overlaps(pairs: DataFrame, sets: DataFrame, partners: DataFrame, percent: int, parts: int) -> DataFrame:
+    """What sets `a` and their `partners` `b` share, and the first n-grams between them, in each part of the order."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -200,18 +200,18 @@ def _part_overlaps(pairs: DataFrame, sets: DataFrame, percent: int, parts: int)
                 arrays = [pa.array(column, kind) for column, kind in zip(zip(*rows), COUNTED.values())]
                 yield pa.RecordBatch.from_arrays(arrays, names=list(COUNTED))
 
-    cut = sets.select("doc_id", "size", F.posexplode("parts").alias("part", "grams"))
-    with_a = cut.select(F.col("doc_id").alias("a"), "part", F.col("grams").alias("a_grams")).join(_sent_if_small(pairs), "a")
-    with_b = with_a.join(cut.select(F.col("doc_id").alias("b"), "part", "size", F.col("grams").alias("b_grams")), ["b", "part"])
+    of_a = sets.select(F.col("doc_id").alias("a"), F.posexplode("parts").alias("part", "a_grams"))
+    of_b = partners.select(F.col("doc_id").alias("b"), "size", F.posexplode("parts").alias("part", "b_grams"))
+    with_b = of_a.join(_sent_if_small(pairs), "a").join(of_b, ["b", "part"])
     return with_b.select("a", "b", "part", "size", "a_grams", "b_grams").mapInArrow(count, COUNTED_SCHEMA)
 
 
-def _compare(pairs: DataFrame, sets: DataFrame, percent: int, parts: int) -> DataFrame:
+def _compare(pairs: DataFrame, sets: DataFrame, partners: DataFrame, percent: int, parts: int) -> DataFrame:
     """Whether sets `a` and `b` are linked; `apart` has the first of the `differing` n-grams between them.
 
     Those that `a` lacks come first.
     """
-    summed = _part_overlaps(pairs, sets, percent, parts).groupBy("a", "b").agg(
+    summed = _part_overlaps(pairs, sets, partners, percent, parts).groupBy("a", "b").agg(
         F.first("size").alias("size"),
         F.first("wanted").alias("wanted"),
         F.sum("shared").alias("shared"),
@@ -228,11 +228,13 @@ def _compare(pairs: DataFrame, sets: DataFrame, percent: int, parts: int) -> Dat
 
 
 def _compared_in_rounds(pairs: DataFrame, sets: DataFrame, percent: int, parts: int) -> DataFrame:
-    """As `_compare`, a share of the pairs at a time, so that only one share's sets lie in shuffle files at once."""
+    """As `_compare`, for a share of the sets `b` at a time, so that only one share lies in shuffle files at once."""
     done = []
     for number in range(COMPARING_ROUNDS):
-        own = pairs.where(F.pmod(F.xxhash64("a", "b"), F.lit(COMPARING_ROUNDS)) == number)
-        done.append(settled(_compare(own, sets, percent, parts), "shingle-compared"))
+        own, partners = (
+            rows.where(F.pmod(F.xxhash64(column), F.lit(COMPARING_ROUNDS)) == number) for rows, column in ((pairs, "b"), (sets, "doc_id"))
+        )
+        done.append(settled(_compare(own, sets, partners, percent, parts), "shingle-compared"))
         free_shuffles(pairs.sparkSession)
     return reduce(DataFrame.unionByName, done)
 
@@ -410,7 +412,7 @@ def _groups_by_own_id(docs: DataFrame, words: int, percent: int, parts: int) ->
     odd_apart = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("one_parity")[i])) for i in range(PARITY_WORDS))
     others = first.join(one, ["a", "gram"]).where(close & enough & alike & (odd_apart <= most))
     others = others.select(F.least("b", "one_b").alias("a"), F.greatest("b", "one_b").alias("b")).distinct()
-    more = _compare(settled(others, "shingle-more-pairs"), stored, percent, parts)
+    more = _compare(settled(others, "shingle-more-pairs"), stored, stored, percent, parts)
 
     links = compared.where("linked").select("a", "b").unionByName(more.where("linked").select("a", "b"))
     links = settled(links, "shingle-links")
