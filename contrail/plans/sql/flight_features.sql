@@ -1,38 +1,26 @@
--- Leakage-safe features per departed flight with congestion and trailing 30-day rates.
-WITH f AS ({{fact_flights}}), dd AS ({{dim_date}}), al AS ({{dim_airline}}),
-dep AS (SELECT * FROM f WHERE NOT is_cancelled AND dep_delay_min IS NOT NULL),
-ff AS (
-  SELECT dep.*, dd.day_of_week, dd.month, dd.is_weekend, al.carrier_type
-  FROM dep JOIN dd ON dep.date_key = dd.date_key JOIN al ON dep.airline_key = al.airline_key
+-- Every departed flight with what was known before its day, recounted for each flight from the flights themselves.
+WITH departed AS (
+  SELECT fact.flight_id, fact.flight_date, fact.carrier_code, fact.origin_airport, fact.dest_airport, fact.distance_miles,
+    fact.dep_delay_min >= 15 AS is_delayed_dep, CAST(hour(fact.scheduled_departure_ts) AS INTEGER) AS dep_hour,
+    calendar.day_of_week, calendar.month, calendar.is_weekend, carrier.carrier_type
+  FROM ({{fact_flights}}) fact
+  JOIN ({{dim_date}}) calendar ON calendar.date_key = fact.date_key
+  JOIN ({{dim_airline}}) carrier ON carrier.airline_key = fact.airline_key
+  WHERE fact.dep_delay_min IS NOT NULL AND NOT fact.is_cancelled
 ),
-cong AS (SELECT origin_airport, flight_date, CAST(hour(scheduled_departure_ts) AS INTEGER) AS dep_hour, count(*) AS n
-         FROM dep GROUP BY ALL),
-rd AS (SELECT origin_airport, dest_airport, flight_date, count(*) AS fl, count(*) FILTER (WHERE dep_delay_min >= 15) AS dl
-       FROM ff GROUP BY ALL),
-rw AS (
-  SELECT origin_airport, dest_airport, flight_date,
-         coalesce(sum(fl) OVER w, 0) AS f30, coalesce(sum(dl) OVER w, 0) AS d30
-  FROM rd
-  WINDOW w AS (PARTITION BY origin_airport, dest_airport ORDER BY flight_date
-               RANGE BETWEEN INTERVAL 30 DAYS PRECEDING AND INTERVAL 1 DAYS PRECEDING)
-),
-cd AS (SELECT carrier_code, flight_date, count(*) AS fl, count(*) FILTER (WHERE dep_delay_min >= 15) AS dl FROM ff GROUP BY ALL),
-cw AS (
-  SELECT carrier_code, flight_date, coalesce(sum(fl) OVER w, 0) AS f30, coalesce(sum(dl) OVER w, 0) AS d30
-  FROM cd
-  WINDOW w AS (PARTITION BY carrier_code ORDER BY flight_date
-               RANGE BETWEEN INTERVAL 30 DAYS PRECEDING AND INTERVAL 1 DAYS PRECEDING)
+recounted AS (
+  SELECT departed.*,
+    (SELECT {'flights': count(*), 'delayed': count(*) FILTER (WHERE e.is_delayed_dep)} FROM departed e
+     WHERE e.origin_airport = departed.origin_airport AND e.dest_airport = departed.dest_airport
+       AND departed.flight_date - e.flight_date BETWEEN 1 AND 30) AS route,
+    (SELECT {'flights': count(*), 'delayed': count(*) FILTER (WHERE e.is_delayed_dep)} FROM departed e
+     WHERE e.carrier_code = departed.carrier_code AND departed.flight_date - e.flight_date BETWEEN 1 AND 30) AS carrier
+  FROM departed
 )
-SELECT ff.flight_id, ff.flight_date, ff.carrier_code, ff.origin_airport, ff.dest_airport,
-       ff.dep_delay_min >= 15 AS is_delayed_dep, CAST(hour(ff.scheduled_departure_ts) AS INTEGER) AS dep_hour,
-       ff.day_of_week, ff.month, ff.is_weekend, ff.distance_miles,
-       CASE WHEN ff.distance_miles < 500 THEN 'short' WHEN ff.distance_miles < 1500 THEN 'medium' ELSE 'long' END AS distance_bucket,
-       ff.carrier_type, cong.n AS scheduled_departures_hour,
-       CASE WHEN rw.f30 > 0 THEN rw.d30 / rw.f30 ELSE 0.0 END AS route_delay_rate_30d,
-       CAST(coalesce(rw.f30, 0) AS BIGINT) AS route_flights_30d,
-       CASE WHEN cw.f30 > 0 THEN cw.d30 / cw.f30 ELSE 0.0 END AS carrier_delay_rate_30d
-FROM ff
-LEFT JOIN cong ON cong.origin_airport = ff.origin_airport AND cong.flight_date = ff.flight_date
-              AND cong.dep_hour = CAST(hour(ff.scheduled_departure_ts) AS INTEGER)
-LEFT JOIN rw ON rw.origin_airport = ff.origin_airport AND rw.dest_airport = ff.dest_airport AND rw.flight_date = ff.flight_date
-LEFT JOIN cw ON cw.carrier_code = ff.carrier_code AND cw.flight_date = ff.flight_date
+SELECT flight_id, flight_date, carrier_code, origin_airport, dest_airport, is_delayed_dep, dep_hour, day_of_week, month, is_weekend,
+  distance_miles, if(distance_miles < 500, 'short', if(distance_miles < 1500, 'medium', 'long')) AS distance_bucket, carrier_type,
+  scheduled_departures_hour,
+  coalesce(route.delayed / nullif(route.flights, 0), 0) AS route_delay_rate_30d,
+  coalesce(route.flights, 0) AS route_flights_30d,
+  coalesce(carrier.delayed / nullif(carrier.flights, 0), 0) AS carrier_delay_rate_30d
+FROM recounted LEFT JOIN ({{origin_hour_departures}}) USING (origin_airport, flight_date, dep_hour)
