@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.operators.kept_tables import KeptTables
+from contrail.operators.kept_tables import Change, KeptTables
 from contrail.plans import quality
 from contrail.plans.layers import FlightLayers
 from contrail.session import lasting_folder
@@ -20,6 +20,12 @@ REBUILT = [
 RUN_LOG = "started_at timestamp, status string, strict boolean, blocking_rules int, rebuilt boolean"
 
 
+def rebuild_tables(layers: FlightLayers, change: Change) -> None:
+    """Build every table anew as part of a change; each is read back by those that build on it."""
+    for name in REBUILT:
+        layers.__dict__[name] = change.replace(getattr(layers, name), name)
+
+
 def gated_rebuild(spark: SparkSession, source_dir: str, location: str, strict: bool = True) -> DataFrame:
     """Check the raw tables, rebuild all tables at ``location`` if the gate is open, and return the blocking rules.
 
@@ -36,8 +42,7 @@ def gated_rebuild(spark: SparkSession, source_dir: str, location: str, strict: b
         count = blocking.count()
         is_open = count == 0 or not strict
         if is_open:
-            for name in REBUILT:  # each table is read back by those that build on it
-                layers.__dict__[name] = change.replace(getattr(layers, name), name)
+            rebuild_tables(layers, change)
         log = [(started, "FAILED" if count and strict else "OK", strict, count, is_open)]
         change.append(spark.createDataFrame(log, RUN_LOG).coalesce(1), "run_log")
     return blocking.select("rule_no", "table_name", "expectation", "column_name", "unexpected_count", "element_count")

@@ -19,10 +19,13 @@ from contrail.operators.storage import Warehouse
 
 
 class FlightLayers:
-    def __init__(self, spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None):
+    def __init__(self, spark: SparkSession, source_dir: str | None = None, warehouse: Warehouse | None = None,
+                 raw: RawLayer | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self._warehouse = warehouse
+        if raw is not None:  # takes the place of the tables in source_dir
+            self.__dict__["raw"] = raw
 
     @property
     def warehouse(self) -> Warehouse:

@@ -29,14 +29,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def read_contract_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A delivered contract-layout CSV (header line, empty fields NULL) read with a declared schema.
-
-    A missing file is an error, as for any landing input.
-    """
-    return spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
-
-
 def newest_load(df: DataFrame, loaded_at: str = "_loaded_at") -> DataFrame:
     """Rows of the newest load only (maximum load time).
 
