@@ -227,14 +227,18 @@ def _compare(pairs: DataFrame, sets: DataFrame, partners: DataFrame, percent: in
     )
 
 
-def _compared_in_rounds(pairs: DataFrame, sets: DataFrame, percent: int, parts: int) -> DataFrame:
-    """As `_compare`, for a share of the sets `b` at a time, so that only one share lies in shuffle files at once."""
+def _compared_in_rounds(pairs: DataFrame, sets: DataFrame, percent: int, parts: int, links_only: bool = False) -> DataFrame:
+    """As `_compare`, for a share of the sets `b` at a time, so that only one share lies in shuffle files at once.
+
+    With `links_only`, just the linked pairs `a, b`.
+    """
     done = []
     for number in range(COMPARING_ROUNDS):
         own, partners = (
             rows.where(F.pmod(F.xxhash64(column), F.lit(COMPARING_ROUNDS)) == number) for rows, column in ((pairs, "b"), (sets, "doc_id"))
         )
-        done.append(settled(_compare(own, sets, partners, percent, parts), "shingle-compared"))
+        found = _compare(own, sets, partners, percent, parts)
+        done.append(settled(found.where("linked").select("a", "b") if links_only else found, "shingle-compared"))
         free_shuffles(pairs.sparkSession)
     return reduce(DataFrame.unionByName, done)
 
@@ -302,18 +306,24 @@ def repeated_places(sets: DataFrame) -> np.ndarray:
 
 
 def repeated_marks(sets: DataFrame) -> DataFrame:
-    """`doc_id, mark` without most of the marks that only one document has; they are dropped before any shuffle."""
+    """A row for each of the `marks` in a row's array, without most of those that occur once.
+
+    They are dropped before any shuffle. A row has the other columns of its origin, `place` in the array and `mark`.
+    """
     sent = sets.sparkSession.sparkContext.broadcast(repeated_places(sets))
+    others = [name for name in sets.columns if name != "marks"]
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            marks = batch["marks"].flatten().to_numpy()
-            places = _places(marks)
-            kept = (sent.value[places >> np.uint32(3)] << (places & np.uint32(7)) & 128).astype(bool)
-            owners = np.repeat(batch["doc_id"].to_numpy(), batch["marks"].value_lengths().to_numpy())
-            yield pa.RecordBatch.from_arrays([pa.array(owners[kept]), pa.array(marks[kept])], names=["doc_id", "mark"])
+            marks, lengths = batch["marks"].flatten().to_numpy(), batch["marks"].value_lengths().to_numpy()
+            bits = _places(marks)
+            kept = np.flatnonzero(sent.value[bits >> np.uint32(3)] << (bits & np.uint32(7)) & 128)
+            origin = np.repeat(np.arange(len(lengths)), lengths)[kept]
+            place = (kept - (np.cumsum(lengths) - lengths)[origin]).astype(np.int32)
+            taken = [batch[name].take(pa.array(origin)) for name in others]
+            yield pa.RecordBatch.from_arrays([*taken, pa.array(place), pa.array(marks[kept])], names=[*others, "place", "mark"])
 
-    return sets.select("doc_id", "marks").mapInArrow(keep, "doc_id long, mark long")
+    return sets.select(*others, "marks").mapInArrow(keep, sets.select(others).schema.add("place", "integer").add("mark", "long"))
 
 
 def _hub_pairs(marks: DataFrame) -> DataFrame:
@@ -380,7 +390,8 @@ def _groups_by_own_id(docs: DataFrame, words: int, percent: int, parts: int) ->
     heads = with_marks.where("doc_id IS NOT NULL AND n_shingles > 0").join(
         _sent_if_small(classes.select(F.col("first_id").alias("doc_id"))), "doc_id", "left_semi"
     )
-    near_hub = settled(_hub_pairs(repeated_marks(heads).repartition("mark")), "shingle-pairs")
+    marks = repeated_marks(heads.select("doc_id", "marks")).select("doc_id", "mark")
+    near_hub = settled(_hub_pairs(marks.repartition("mark")), "shingle-pairs")
     discard(with_marks)
 
     involved = near_hub.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
@@ -394,8 +405,8 @@ def _groups_by_own_id(docs: DataFrame, words: int, percent: int, parts: int) ->
     compared = _compared_in_rounds(near_hub, stored, percent, parts)
 
     # First only what finds n-grams that occur twice around a hub; few do, and get the rest.
-    placed = compared.select("a", "b", F.posexplode("apart").alias("place", "gram"))
-    placed = placed.select("a", "b", "place", F.xxhash64("a", "gram").alias("gram")).repartition("gram")
+    of_hub = F.transform("apart", lambda gram: F.xxhash64("a", gram))
+    placed = repeated_marks(compared.select("a", "b", of_hub.alias("marks"))).withColumnRenamed("mark", "gram").repartition("gram")
     repeated = placed.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
     shared = settled(placed.join(repeated, "gram"), "shared-differences")
     free_shuffles(docs.sparkSession)
@@ -412,9 +423,11 @@ def _groups_by_own_id(docs: DataFrame, words: int, percent: int, parts: int) ->
     odd_apart = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("one_parity")[i])) for i in range(PARITY_WORDS))
     others = first.join(one, ["a", "gram"]).where(close & enough & alike & (odd_apart <= most))
     others = others.select(F.least("b", "one_b").alias("a"), F.greatest("b", "one_b").alias("b")).distinct()
-    more = _compare(settled(others, "shingle-more-pairs"), stored, stored, percent, parts)
+    others = settled(others, "shingle-more-pairs")
+    free_shuffles(docs.sparkSession)
+    more = _compared_in_rounds(others, stored, percent, parts, links_only=True)
 
-    links = compared.where("linked").select("a", "b").unionByName(more.where("linked").select("a", "b"))
+    links = compared.where("linked").select("a", "b").unionByName(more)
     links = settled(links, "shingle-links")
     for table in (stored, compared, shared):
         discard(table)
