@@ -33,10 +33,17 @@ CLASS_WIDTH = 4
 HALVINGS = 4
 #: Ids or pairs of ids up to this number (some 30 MB) go to the sets; beyond, both sides are shuffled.
 BROADCAST_ROWS = 1_000_000
+#: Times that a table of texts or marks is read at most instead of being shuffled.
+MOST_READINGS = 8
 PARITY_WORDS = 8
 COMPARING_ROUNDS = 3
 #: Bits of a mark by which it is looked up among repeated ones; they take 32 MB, cut into as many pieces as tasks may fill.
 PLACE_BITS, PLACE_PIECES = 28, 64
+#: Marks that are looked up in one such table. With more, chance would fill most places, so that nothing is dropped;
+#: they are split by their lowest bits and each share has a table of its own.
+MARKS_PER_TABLE = 1 << PLACE_BITS - 2
+#: Rows that a Python worker takes up at once.
+ROWS_AT_ONCE = 1000
 #: Bytes of each hash that sets are stored with. Two n-grams of a pair of usual length share them once in millions of pairs.
 STORED_BYTES = 5
 
@@ -125,9 +132,16 @@ def parity(grams: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def _in_small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of `batches`, `ROWS_AT_ONCE` at a time, so that what is worked out for them takes little memory."""
+    for batch in batches:
+        for start in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
 def _sets(docs: DataFrame, words: int, schema: str, row_of) -> DataFrame:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_small(batches):
             rows = [row_of(shingles(t.as_py(), words)) for t in batch["text"]]
             columns = list(zip(*rows)) if rows else []
             if columns:
@@ -176,6 +190,22 @@ def _sent_if_small(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
 
 
+def _joined(rows: DataFrame, ids: DataFrame, how: str = "inner") -> DataFrame:
+    """Join long `rows` with `ids` by `doc_id` without a shuffle of the rows, if a few readings of them can do it.
+
+    Each reading joins the ids of one share, which are few enough to be sent.
+    """
+    shares = -(-ids.count() // BROADCAST_ROWS)
+    if shares <= 1:
+        return rows.join(F.broadcast(ids), "doc_id", how)
+    if shares > MOST_READINGS:
+        return rows.join(ids, "doc_id", how)
+    of_share = F.pmod(F.xxhash64("doc_id"), F.lit(shares))
+    return reduce(DataFrame.unionByName, [
+        rows.where(of_share == share).join(F.broadcast(ids.where(of_share == share)), "doc_id", how) for share in range(shares)
+    ])
+
+
 def _shortened(grams: np.ndarray) -> np.ndarray:
     """The upper halves of hashes: enough to find candidates, which are compared in full afterwards."""
     return (grams >> np.uint64(32)).astype(np.uint32).view(np.int32)
@@ -185,7 +215,7 @@ def _part_overlaps(pairs: DataFrame, sets: DataFrame, partners: DataFrame, perce
     """What sets `a` and their `partners` `b` share, and the first n-grams between them, in each part of the order."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_small(batches):
             rows = []
             for a, b, part, size, x, y in zip(*(column.to_pylist() for column in batch.columns)):
                 one, two = _restored(x), _restored(y)
@@ -269,16 +299,22 @@ def _places(marks: np.ndarray) -> np.ndarray:
     return (marks.view(np.uint64) >> np.uint64(64 - PLACE_BITS)).astype(np.uint32)
 
 
-def repeated_places(sets: DataFrame) -> np.ndarray:
-    """A bit for each place, set if at least two marks fall there.
+def _of_share(marks: np.ndarray, share: int, shares: int) -> np.ndarray:
+    """Which marks belong to a share; their places, which are the upper bits, don't tell."""
+    return (marks.view(np.uint64) & np.uint64(0xFFFFFFFF)) % np.uint64(shares) == share
+
+
+def repeated_places(sets: DataFrame, share: int = 0, shares: int = 1) -> np.ndarray:
+    """A bit for each place, set if at least two marks of the share fall there.
 
     However many marks there are, this has one size. The more there are, the more places are filled by chance.
     """
     inside = PLACE_BITS - (PLACE_PIECES - 1).bit_length()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, counts = np.unique(_places(batch["marks"].flatten().to_numpy()), return_counts=True)
+        for batch in _in_small(batches):
+            marks = batch["marks"].flatten().to_numpy()
+            found, counts = np.unique(_places(marks[_of_share(marks, share, shares)]), return_counts=True)
             found = np.repeat(found, np.minimum(counts, 2))
             pieces = np.split(found, np.searchsorted(found, np.arange(1, PLACE_PIECES) << inside))
             filled = [(number, piece.tobytes()) for number, piece in enumerate(pieces) if len(piece)]
@@ -310,14 +346,21 @@ def repeated_marks(sets: DataFrame) -> DataFrame:
 
     They are dropped before any shuffle. A row has the other columns of its origin, `place` in the array and `mark`.
     """
-    sent = sets.sparkSession.sparkContext.broadcast(repeated_places(sets))
+    count = sets.agg(F.sum(F.greatest(F.size("marks"), F.lit(0)))).first()[0] or 0
+    shares = max(1, -(-count // MARKS_PER_TABLE))
+    return reduce(DataFrame.unionByName, [_repeated_marks(sets, share, shares) for share in range(shares)])
+
+
+def _repeated_marks(sets: DataFrame, share: int, shares: int) -> DataFrame:
+    sent = sets.sparkSession.sparkContext.broadcast(repeated_places(sets, share, shares))
     others = [name for name in sets.columns if name != "marks"]
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_small(batches):
             marks, lengths = batch["marks"].flatten().to_numpy(), batch["marks"].value_lengths().to_numpy()
             bits = _places(marks)
-            kept = np.flatnonzero(sent.value[bits >> np.uint32(3)] << (bits & np.uint32(7)) & 128)
+            repeated = (sent.value[bits >> np.uint32(3)] << (bits & np.uint32(7)) & 128).astype(bool)
+            kept = np.flatnonzero(repeated & _of_share(marks, share, shares))
             origin = np.repeat(np.arange(len(lengths)), lengths)[kept]
             place = (kept - (np.cumsum(lengths) - lengths)[origin]).astype(np.int32)
             taken = [batch[name].take(pa.array(origin)) for name in others]
@@ -387,9 +430,8 @@ def _groups_by_own_id(docs: DataFrame, words: int, percent: int, parts: int) ->
     sets = settled(with_marks.drop("marks"), "shingle-digests")
     full = sets.where("doc_id IS NOT NULL AND n_shingles > 0")
     classes = settled(full.groupBy("digest").agg(F.min("doc_id").alias("first_id")), "shingle-classes")
-    heads = with_marks.where("doc_id IS NOT NULL AND n_shingles > 0").join(
-        _sent_if_small(classes.select(F.col("first_id").alias("doc_id"))), "doc_id", "left_semi"
-    )
+    firsts = classes.select(F.col("first_id").alias("doc_id"))
+    heads = _joined(with_marks.where("doc_id IS NOT NULL AND n_shingles > 0"), firsts, "left_semi")
     marks = repeated_marks(heads.select("doc_id", "marks")).select("doc_id", "mark")
     near_hub = settled(_hub_pairs(marks.repartition("mark")), "shingle-pairs")
     discard(with_marks)
@@ -398,7 +440,7 @@ def _groups_by_own_id(docs: DataFrame, words: int, percent: int, parts: int) ->
     # Only texts of repeated ids are shuffled, to keep one of each.
     repeats = full.groupBy("doc_id").agg(F.count("*").alias("n"))
     involved = settled(involved.join(repeats, "doc_id"), "shingle-involved")
-    texts = docs.select("doc_id", "text").join(_sent_if_small(involved), "doc_id")
+    texts = _joined(docs.select("doc_id", "text"), involved)
     texts = texts.where("n = 1").unionByName(texts.where("n > 1").dropDuplicates(["doc_id"]))
     stored = settled(_sets(texts, words, STORED, lambda grams: (len(grams), order_parts(grams, parts))), "shingle-sets")
     free_shuffles(docs.sparkSession)

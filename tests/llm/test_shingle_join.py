@@ -5,6 +5,7 @@ import re
 import numpy as np
 import pytest
 
+from contrail.llm import shingle_join
 from contrail.llm.shingle_join import fragment_marks, shingle_groups, shingles
 
 
@@ -64,6 +65,17 @@ def test_groups_of_short_texts(spark):
     assert {r[0]: r[2] for r in got} == {i: i - i % 2 for i in range(300)}
 
 
+def test_marks_and_ids_in_shares(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "MARKS_PER_TABLE", 1500)
+    monkeypatch.setattr(shingle_join, "BROADCAST_ROWS", 30)
+    random, rows = np.random.default_rng(5), []
+    for _ in range(40):  # made-up texts, each with a copy that has another last word
+        text = " ".join(f"w{i}" for i in random.integers(0, 9999, 60))
+        rows += [(len(rows), f"{text} one"), (len(rows) + 1, f"{text} two")]
+    got = shingle_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r[0]: r[2] for r in got} == {i: i - i % 2 for i in range(80)}
+
+
 def test_reused_ids(spark):
     from corpus_pipeline import without_near_copies  # needs a running session
 
