@@ -35,3 +35,11 @@ def test_the_second_of_two_changes_at_once_fails(spark, tmp_path):
             fast.replace(spark.range(1), "table")
         slow.replace(spark.range(2), "table")
     assert kept.read("table").count() == 1
+
+
+def test_columns_made_after_rows_are_dealt(spark, tmp_path):
+    kept = KeptTables(spark, str(tmp_path))
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "id long, day string")
+    with kept.change() as change:
+        change.replace_parts(rows, "t", "day", [], spread_by="id", finish=lambda dealt: dealt.selectExpr("id", "id * 2 AS twice", "day"))
+    assert sorted(tuple(r) for r in kept.read("t").collect()) == [(1, 2, "a"), (2, 4, "b")]
