@@ -37,11 +37,11 @@ BROADCAST_ROWS = 1_000_000
 MOST_READINGS = 8
 PARITY_WORDS = 8
 COMPARING_ROUNDS = 3
-#: Bits of a mark by which it is looked up among repeated ones; they take 32 MB, cut into as many pieces as tasks may fill.
-PLACE_BITS, PLACE_PIECES = 28, 64
-#: Marks that are looked up in one such table. With more, chance would fill most places, so that nothing is dropped;
-#: they are split by their lowest bits and each share has a table of its own.
-MARKS_PER_TABLE = 1 << PLACE_BITS - 2
+#: A table of repeated marks is cut into so many pieces, which different tasks fill.
+PIECE_BITS = 6
+#: Marks that are looked up in one table, which has a bit for each: 8 MB at most. Of more marks, each share has a table of its own.
+MARKS_PER_TABLE = 1 << 26
+LEAST_PLACE_BITS = 16
 #: Rows that a Python worker takes up at once.
 ROWS_AT_ONCE = 1000
 #: Bytes of each hash that sets are stored with. Two n-grams of a pair of usual length share them once in millions of pairs.
@@ -295,8 +295,8 @@ def least_reachable(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _places(marks: np.ndarray) -> np.ndarray:
-    return (marks.view(np.uint64) >> np.uint64(64 - PLACE_BITS)).astype(np.uint32)
+def _places(marks: np.ndarray, bits: int) -> np.ndarray:
+    return (marks.view(np.uint64) >> np.uint64(64 - bits)).astype(np.uint32)
 
 
 def _of_share(marks: np.ndarray, share: int, shares: int) -> np.ndarray:
@@ -304,37 +304,40 @@ def _of_share(marks: np.ndarray, share: int, shares: int) -> np.ndarray:
     return (marks.view(np.uint64) & np.uint64(0xFFFFFFFF)) % np.uint64(shares) == share
 
 
-def repeated_places(sets: DataFrame, share: int = 0, shares: int = 1) -> np.ndarray:
-    """A bit for each place, set if at least two marks of the share fall there.
+def repeated_places(sets: DataFrame, bits: int, share: int = 0, shares: int = 1) -> np.ndarray:
+    """A bit for each of 2^`bits` places, set if a mark of the share that falls there is repeated.
 
-    However many marks there are, this has one size. The more there are, the more places are filled by chance.
+    Marks count as the same if their first 38 bits are. Those that only share a place don't fill it, so nearly all
+    places stay empty when few marks are repeated, however many there are.
     """
-    inside = PLACE_BITS - (PLACE_PIECES - 1).bit_length()
+    inside, pieces = bits - PIECE_BITS, 1 << PIECE_BITS
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _in_small(batches):
             marks = batch["marks"].flatten().to_numpy()
-            found, counts = np.unique(_places(marks[_of_share(marks, share, shares)]), return_counts=True)
+            own = marks[_of_share(marks, share, shares)].view(np.uint64) >> np.uint64(32 - PIECE_BITS)
+            found, counts = np.unique(own, return_counts=True)
             found = np.repeat(found, np.minimum(counts, 2))
-            pieces = np.split(found, np.searchsorted(found, np.arange(1, PLACE_PIECES) << inside))
-            filled = [(number, piece.tobytes()) for number, piece in enumerate(pieces) if len(piece)]
+            borders = np.searchsorted(found, np.arange(1, pieces, dtype=np.uint64) << np.uint64(32))
+            filled = [(number, piece.astype(np.uint32).tobytes()) for number, piece in enumerate(np.split(found, borders)) if len(piece)]
             if filled:
                 numbers, packed = zip(*filled)
-                yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), pa.array(packed, pa.binary())], names=["piece", "places"])
+                yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), pa.array(packed, pa.binary())], names=["piece", "marks"])
 
     def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        times = {}
+        parts = {}
         for batch in batches:
-            for number, packed in zip(batch["piece"].to_pylist(), batch["places"]):
-                own = times.setdefault(number, np.zeros(1 << inside, np.uint8))
-                found, counts = np.unique(np.frombuffer(packed.as_py(), np.uint32) & np.uint32((1 << inside) - 1), return_counts=True)
-                own[found] = np.minimum(own[found] + counts, 2)
-        if times:
-            bits = [np.packbits(own == 2).tobytes() for own in times.values()]
-            yield pa.RecordBatch.from_arrays([pa.array(list(times), pa.int32()), pa.array(bits, pa.binary())], names=["piece", "bits"])
-
-    packed = sets.select("marks").where("marks IS NOT NULL").mapInArrow(pack, "piece int, places binary")
-    whole = np.zeros(1 << PLACE_BITS - 3, np.uint8)
+            for number, packed in zip(batch["piece"].to_pylist(), batch["marks"].to_pylist()):
+                parts.setdefault(number, []).append(packed)
+        for number, packed in parts.items():
+            found = np.sort(np.frombuffer(b"".join(packed), np.uint32))
+            filled = np.zeros(1 << inside, np.uint8)
+            filled[found[1:][found[1:] == found[:-1]] >> np.uint32(32 - inside)] = 1
+            columns = [pa.array([number], pa.int32()), pa.array([np.packbits(filled).tobytes()], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["piece", "bits"])
+
+    packed = sets.select("marks").where("marks IS NOT NULL").mapInArrow(pack, "piece int, marks binary")
+    whole = np.zeros(1 << bits - 3, np.uint8)
     for row in packed.repartition("piece").mapInArrow(repeats, "piece int, bits binary").toLocalIterator():
         size = 1 << inside - 3
         whole[row["piece"] * size : (row["piece"] + 1) * size] = np.frombuffer(row["bits"], np.uint8)
@@ -348,18 +351,19 @@ def repeated_marks(sets: DataFrame) -> DataFrame:
     """
     count = sets.agg(F.sum(F.greatest(F.size("marks"), F.lit(0)))).first()[0] or 0
     shares = max(1, -(-count // MARKS_PER_TABLE))
-    return reduce(DataFrame.unionByName, [_repeated_marks(sets, share, shares) for share in range(shares)])
+    bits = max(LEAST_PLACE_BITS, (count // shares).bit_length())
+    return reduce(DataFrame.unionByName, [_repeated_marks(sets, bits, share, shares) for share in range(shares)])
 
 
-def _repeated_marks(sets: DataFrame, share: int, shares: int) -> DataFrame:
-    sent = sets.sparkSession.sparkContext.broadcast(repeated_places(sets, share, shares))
+def _repeated_marks(sets: DataFrame, bits: int, share: int, shares: int) -> DataFrame:
+    sent = sets.sparkSession.sparkContext.broadcast(repeated_places(sets, bits, share, shares))
     others = [name for name in sets.columns if name != "marks"]
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _in_small(batches):
             marks, lengths = batch["marks"].flatten().to_numpy(), batch["marks"].value_lengths().to_numpy()
-            bits = _places(marks)
-            repeated = (sent.value[bits >> np.uint32(3)] << (bits & np.uint32(7)) & 128).astype(bool)
+            places = _places(marks, bits)
+            repeated = (sent.value[places >> np.uint32(3)] << (places & np.uint32(7)) & 128).astype(bool)
             kept = np.flatnonzero(repeated & _of_share(marks, share, shares))
             origin = np.repeat(np.arange(len(lengths)), lengths)[kept]
             place = (kept - (np.cumsum(lengths) - lengths)[origin]).astype(np.int32)

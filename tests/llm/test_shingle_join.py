@@ -76,6 +76,16 @@ def test_marks_and_ids_in_shares(spark, monkeypatch):
     assert {r[0]: r[2] for r in got} == {i: i - i % 2 for i in range(80)}
 
 
+def test_single_marks_are_dropped(spark):
+    random = np.random.default_rng(3)
+    marks = random.integers(-(2**63), 2**63 - 1, 1_000_000).reshape(-1, 500)  # made up; all differ
+    marks[1, :10] = marks[0, :10]
+    sets = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(marks)], "doc_id long, marks array<long>")
+    kept = [r["mark"] for r in shingle_join.repeated_marks(sets).collect()]
+    assert all(kept.count(mark) == 2 for mark in marks[0, :10].tolist())
+    assert len(kept) < 100
+
+
 def test_reused_ids(spark):
     from corpus_pipeline import without_near_copies  # needs a running session
 
