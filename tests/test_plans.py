@@ -1,5 +1,6 @@
 """Plan properties: hot paths stay JVM-side, dedup limits before the shuffle, dimensions broadcast."""
 
+from contrail.plans import ingest, profiling
 from contrail.plans.features import FeatureLayers
 
 
@@ -17,3 +18,14 @@ def test_hot_paths_have_no_python_udfs_and_use_group_limits(spark, sf_small):
     assert "WindowGroupLimit" in staged
     assert "BroadcastHashJoin" in staged
     assert "BroadcastHashJoin" in _plan(layers.operational_kpis)
+
+
+def test_suite_reads_each_delivered_layout_once(spark, sf_small, monkeypatch):
+    parse, run_rules, parsed, checked = ingest.parse_layout, profiling.run_rules, [], []
+    monkeypatch.setattr(ingest, "parse_layout", lambda lines, layout: parsed.append(layout.name) or parse(lines, layout))
+    monkeypatch.setattr(profiling, "run_rules", lambda session, df, rules: checked.append(df) or run_rules(session, df, rules))
+    assert profiling.ontime_suite_checks_job(spark, sf_small).count() == 18
+    assert sorted(parsed) == ["ontime", "short"]
+    assert not any("Generate" in _plan(df) for df in checked)  # rules read landed rows, not lines
+    both = ingest.carriers_from_files_job(spark, sf_small)
+    assert sorted(checked[2].collect()) == sorted(both.collect())
