@@ -36,7 +36,8 @@ BROADCAST_ROWS = 1_000_000
 #: Times that a table of texts or marks is read at most instead of being shuffled.
 MOST_READINGS = 8
 PARITY_WORDS = 8
-COMPARING_ROUNDS = 3
+#: Sets are compared in so many shares. More take less disk at once, but read the table of sets more often.
+COMPARING_ROUNDS = 6
 #: A table of repeated marks is cut into so many pieces, which different tasks fill.
 PIECE_BITS = 6
 #: Marks that are looked up in one table, which has a bit for each: 8 MB at most. Of more marks, each share has a table of its own.

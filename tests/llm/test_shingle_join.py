@@ -4,6 +4,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from contrail.llm import shingle_join
 from contrail.llm.shingle_join import fragment_marks, shingle_groups, shingles
@@ -86,6 +87,21 @@ def test_single_marks_are_dropped(spark):
     assert len(kept) < 100
 
 
+def test_few_sets_are_shuffled_at_once(spark, monkeypatch):
+    compared = []
+
+    def compare(pairs, sets, partners, percent, parts):
+        compared.append(partners.count())
+        return pairs.withColumn("linked", F.lit(True))
+
+    monkeypatch.setattr(shingle_join, "_compare", compare)
+    sets = spark.range(1200).withColumnRenamed("id", "doc_id")
+    pairs = sets.selectExpr("0L AS a", "doc_id AS b").where("b > 0")
+    found = shingle_join._compared_in_rounds(pairs, sets, 80, 4, links_only=True).collect()
+    assert sorted(r["b"] for r in found) == list(range(1, 1200))
+    assert sum(compared) == 1200 and max(compared) < 300
+
+
 def test_reused_ids(spark):
     from corpus_pipeline import without_near_copies  # needs a running session
 
